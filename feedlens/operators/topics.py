@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.sources.posts import top_per_group
@@ -37,3 +37,146 @@ def topic_examples(df: DataFrame, n: int = 5, topic_col: str = "dominant_topic",
     return ranked.select(F.col(topic_col).cast("int").alias("dominant_topic"), F.col("rank").cast("int"),
                          F.col(key).alias("post_id"), F.col(confidence_col).alias("topic_confidence"),
                          F.col(text_col).alias("text"))
+
+
+# ---------------------------------------------------------------- topic models (Spark ML LDA)
+
+def count_features(corpus: DataFrame, tokens_col: str, vocabulary: list[str], out: str = "features") -> DataFrame:
+    """Add a sparse count vector over ``vocabulary`` (JVM-side; tokens outside it are ignored)."""
+    from pyspark.ml.feature import CountVectorizerModel
+    model = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=tokens_col, outputCol=out)
+    return model.transform(corpus)
+
+
+def fit_lda(features: DataFrame, k: int, max_iter: int = 10, seed: int = 42, learning_decay: float = 0.5,
+            features_col: str = "features"):
+    """Fit a k-topic LDA with fixed symmetric priors 1/k on every row (no subsampling).
+
+    ``learning_decay`` 0.5 gives online variational Bayes; a decay near 0 makes every step size
+    about 1, i.e. batch variational updates over the full corpus each iteration.
+    """
+    from pyspark.ml.clustering import LDA
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", learningOffset=1.0,
+              learningDecay=learning_decay, subsamplingRate=1.0, docConcentration=[1.0 / k] * k,
+              topicConcentration=1.0 / k, optimizeDocConcentration=False, featuresCol=features_col,
+              topicDistributionCol="_mixture_vec")
+    return lda.fit(features)
+
+
+def topic_mixtures(model, features: DataFrame, k: int, out: str = "mixture",
+                   features_col: str = "features") -> DataFrame:
+    """Add ``out``: each row's topic shares; a row without vocabulary terms gets 1/k each."""
+    from pyspark.ml.functions import vector_to_array
+    scored = model.transform(features)
+    mix = vector_to_array("_mixture_vec")
+    nnz = F.aggregate(vector_to_array(features_col), F.lit(0.0), lambda acc, x: acc + x)
+    uniform = F.array_repeat(F.lit(1.0 / k), k)
+    return scored.withColumn(out, F.when(nnz > 0, mix).otherwise(uniform)).drop("_mixture_vec")
+
+
+def topic_keywords(model, vocabulary: list[str], n: int = 12) -> DataFrame:
+    """(topic_id, rank, term, weight): the ``n`` heaviest terms of each topic, heaviest first."""
+    spark = SparkSession.getActiveSession()
+    topics = model.describeTopics(n)
+    vocab = spark.createDataFrame(list(enumerate(vocabulary)), "term_id int, term string")
+    exploded = topics.select(F.col("topic").cast("int").alias("topic_id"),
+                             F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"))
+    return (exploded.select("topic_id", (F.col("pos") + 1).cast("int").alias("rank"),
+                            F.col("tw.termIndices").cast("int").alias("term_id"),
+                            F.col("tw.termWeights").alias("weight"))
+            .join(F.broadcast(vocab), "term_id").select("topic_id", "rank", "term", "weight"))
+
+
+def topic_summary(keywords: DataFrame, examples: DataFrame, k: int) -> DataFrame:
+    """(topic_id, keywords, example_posts): one row per topic 0..k-1, empty topics included.
+
+    Keywords are joined by ', ' in rank order and example texts by ' || '. Both lists are
+    bounded per topic (the keyword and example counts), so gathering them per topic is safe.
+    """
+    spark = keywords.sparkSession
+    kw = keywords.groupBy("topic_id").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "term"))), lambda s: s["term"]),
+                     ", ").alias("keywords"))
+    ex = examples.groupBy(F.col("dominant_topic").alias("topic_id")).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", F.coalesce("text", F.lit(""))
+                                                                     .alias("text")))), lambda s: s["text"]),
+                     " || ").alias("example_posts"))
+    topics = spark.range(k).select(F.col("id").cast("int").alias("topic_id"))
+    return (topics.join(kw, "topic_id", "left").join(ex, "topic_id", "left")
+            .select("topic_id", F.coalesce("keywords", F.lit("")).alias("keywords"),
+                    F.coalesce("example_posts", F.lit("")).alias("example_posts")))
+
+
+# ---------------------------------------------------------------- coherence
+
+WINDOW = 110
+EPSILON = 1e-12
+
+
+def topic_coherence(keywords: DataFrame, corpus: DataFrame, tokens_col: str = "tokens",
+                    key: str = "post_id", window: int = WINDOW, eps: float = EPSILON) -> DataFrame:
+    """(topic_id, coherence): sliding-window NPMI-cosine coherence of each topic's keywords.
+
+    A post of L > ``window`` tokens gives L - window + 1 windows, a shorter one (even empty) one.
+    For every keyword occurrence the windows holding it form an interval of window starts; the
+    intervals of one word in one post are merged, so word counts are interval lengths and pair
+    counts are interval overlaps. Overlaps are found by joining interval pieces that share a
+    block of ``window`` consecutive starts, so each join key holds a bounded number of pieces.
+    ``keywords`` has (topic_id, term); terms found in no window are dropped.
+    """
+    spark = corpus.sparkSession
+    sized = corpus.select(key, F.col(tokens_col).alias("tok"), F.size(tokens_col).alias("L"))
+    total_windows = sized.agg(F.sum(F.greatest(F.col("L") - (window - 1), F.lit(1)))).first()[0] or 0
+    kw = keywords.select("topic_id", F.col("term").alias("word")).distinct()
+    words = F.broadcast(kw.select("word").distinct())
+    occ = (sized.select(key, "L", F.posexplode("tok").alias("pos", "word")).join(words, "word"))
+    long_post = F.col("L") > window
+    occ = occ.select(key, "word", "pos",
+                     F.when(long_post, F.greatest(F.col("pos") - (window - 1), F.lit(0))).otherwise(0).alias("lo"),
+                     F.when(long_post, F.least(F.col("pos"), F.col("L") - window)).otherwise(0).alias("hi"))
+    w = Window.partitionBy(key, "word").orderBy("lo", "hi")
+    prev_hi = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    islands = (occ.withColumn("start", F.when(prev_hi.isNull() | (F.col("lo") > prev_hi + 1), 1).otherwise(0))
+               .withColumn("island", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+               .groupBy(key, "word", "island").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
+    islands = islands.cache()
+    word_windows = islands.groupBy("word").agg(F.sum(F.col("hi") - F.col("lo") + 1).alias("n"))
+    pieces = (islands.withColumn("block", F.explode(F.sequence(F.floor(F.col("lo") / window),
+                                                               F.floor(F.col("hi") / window))))
+              .select(key, "word", "block",
+                      F.greatest("lo", F.col("block") * window).alias("lo"),
+                      F.least("hi", F.col("block") * window + (window - 1)).alias("hi"))
+              .join(F.broadcast(kw), "word"))
+    a = pieces.select("topic_id", key, "block", F.col("word").alias("a"), F.col("lo").alias("lo_a"),
+                      F.col("hi").alias("hi_a"))
+    b = pieces.select("topic_id", key, "block", F.col("word").alias("b"), F.col("lo").alias("lo_b"),
+                      F.col("hi").alias("hi_b"))
+    overlap = F.least("hi_a", "hi_b") - F.greatest("lo_a", "lo_b") + 1
+    co = (a.join(b, ["topic_id", key, "block"]).where(F.col("a") < F.col("b"))
+          .withColumn("ov", overlap).where(F.col("ov") > 0)
+          .groupBy("topic_id", "a", "b").agg(F.sum("ov").alias("n_ab")))
+    present = kw.join(word_windows, "word").where(F.col("n") > 0)
+    pa = present.select("topic_id", F.col("word").alias("a"), F.col("n").alias("n_a"))
+    pb = present.select("topic_id", F.col("word").alias("b"), F.col("n").alias("n_b"))
+    pairs = (pa.join(pb, "topic_id").join(co, ["topic_id", "a", "b"], "left")
+             .withColumn("n_ab", F.when(F.col("a") == F.col("b"), F.col("n_a"))
+                         .when(F.col("a") < F.col("b"), F.coalesce("n_ab", F.lit(0)))))
+    mirrored = co.select("topic_id", F.col("b").alias("a"), F.col("a").alias("b"), F.col("n_ab").alias("n_ba"))
+    pairs = (pairs.join(mirrored, ["topic_id", "a", "b"], "left")
+             .withColumn("n_ab", F.coalesce("n_ab", "n_ba", F.lit(0))).drop("n_ba"))
+    tw = float(total_windows) if total_windows else 1.0
+    p_ab = F.col("n_ab") / tw + eps
+    npmi = F.log(p_ab / ((F.col("n_a") / tw) * (F.col("n_b") / tw))) / -F.log(p_ab)
+    m = pairs.select("topic_id", "a", "b", npmi.alias("npmi"))
+    col_sum = m.groupBy("topic_id", "b").agg(F.sum("npmi").alias("s"))
+    s_norm = col_sum.groupBy("topic_id").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("s_norm"))
+    per_word = (m.join(col_sum, ["topic_id", "b"])
+                .groupBy("topic_id", "a").agg(F.sum(F.col("npmi") * F.col("s")).alias("dot"),
+                                              F.sqrt(F.sum(F.col("npmi") * F.col("npmi"))).alias("v_norm")))
+    cos = (per_word.join(s_norm, "topic_id")
+           .select("topic_id", F.when((F.col("v_norm") > 0) & (F.col("s_norm") > 0),
+                                      F.col("dot") / (F.col("v_norm") * F.col("s_norm"))).otherwise(0.0).alias("cos")))
+    scores = cos.groupBy("topic_id").agg(F.avg("cos").alias("coherence"))
+    topics = kw.select("topic_id").distinct()
+    result = topics.join(scores, "topic_id", "left").select(F.col("topic_id").cast("int"), "coherence")
+    return result

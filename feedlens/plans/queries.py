@@ -307,3 +307,164 @@ def upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
                        version=[F.col("computed_at"), F.col("num_comments"), F.col("score")])
     path = FS.write_snapshot(merged, scratch_path(spark, "feature-store"), "1")
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- mention graph
+
+def _graph(spark, data_dir):
+    from feedlens.operators import graph as G
+    return G.collapse_edges(G.mention_edges(_scored(spark, data_dir)))
+
+
+def mention_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One edge per mention, author to mentioned user."""
+    from feedlens.operators.graph import mention_edges as edges
+    return edges(_scored(spark, data_dir))
+
+
+def mention_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node, edge and self-loop counts of the collapsed mention graph."""
+    from feedlens.operators.graph import graph_counts
+    return graph_counts(_graph(spark, data_dir))
+
+
+def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every user in the mention graph."""
+    from feedlens.operators.graph import pagerank as pr
+    return pr(_graph(spark, data_dir))
+
+
+def degree_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degree centrality of every user in the mention graph."""
+    from feedlens.operators.graph import degree_centrality as dc
+    return dc(_graph(spark, data_dir))
+
+
+def undirected_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undirected view of the mention graph."""
+    from feedlens.operators.graph import undirected_edges as ue
+    return ue(_graph(spark, data_dir))
+
+
+def louvain_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Louvain community of every user, as a dense community index."""
+    from feedlens.operators import graph as G
+    membership = G.louvain(G.undirected_edges(_graph(spark, data_dir)))
+    return G.label_communities(membership)
+
+
+def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities numbered by their smallest member, with sizes."""
+    from feedlens.operators import graph as G
+    membership = G.louvain(G.undirected_edges(_graph(spark, data_dir)))
+    idx = G.community_index(membership)
+    return idx.select(F.col("index").cast("int").alias("community"), "size", "first_user")
+
+
+def network_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mention-graph report: the 20 highest-ranked users (also written as CSV)."""
+    from feedlens.plans.network import network_report
+    report = network_report(_scored(spark, data_dir), scratch_path(spark, "network"))
+    return report.top
+
+
+# ---------------------------------------------------------------- term weighting and topics
+
+def _corpus(spark, data_dir):
+    """De-duplicated stored posts, one per post_id, null text as ''."""
+    posts = PO.dedupe_posts(_stored(spark, data_dir))
+    return posts.withColumn("text", F.coalesce(F.col("text"), F.lit("")))
+
+
+def _alpha_corpus(spark, data_dir):
+    return _corpus(spark, data_dir).select("post_id", TX.tokenize_alpha("text").alias("tokens"))
+
+
+def topic_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary of the feature topic model."""
+    from feedlens.operators.terms import topic_dictionary as dictionary
+    return dictionary(_alpha_corpus(spark, data_dir), "tokens")
+
+
+def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-post counts of the feature topic model's vocabulary terms."""
+    from feedlens.operators.terms import bag_of_words as bow, topic_dictionary as dictionary
+    corpus = _alpha_corpus(spark, data_dir).cache()
+    return bow(corpus, dictionary(corpus, "tokens"), "tokens")
+
+
+def topic_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-topic mixture of every post (feature topic model)."""
+    from feedlens.plans.features import topic_block
+    block, _model, _vocab = topic_block(_alpha_corpus(spark, data_dir), "tokens", n_topics=6)
+    return block
+
+
+def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic-report term counts."""
+    from feedlens.operators.terms import bag_of_words as bow, count_vectorizer_vocabulary
+    stops = _stops(spark, data_dir, "vectorizing")
+    corpus = _corpus(spark, data_dir).select("post_id", TX.tokenize_words("text", stops).alias("tokens")).cache()
+    return bow(corpus, count_vectorizer_vocabulary(corpus, "tokens"), "tokens")
+
+
+def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-topic batch mixture of every post (topic report model)."""
+    from feedlens.plans.topic_report import fit_report_model
+    stops = _stops(spark, data_dir, "vectorizing")
+    fitted = fit_report_model(_corpus(spark, data_dir), stops)
+    return fitted.mixtures.select("post_id", "mixture")
+
+
+def topic_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 12 heaviest terms of each report topic."""
+    from feedlens.plans.topic_report import fit_report_model
+    stops = _stops(spark, data_dir, "vectorizing")
+    return fit_report_model(_corpus(spark, data_dir), stops).keywords
+
+
+def topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic report: keywords and example posts of 8 topics (outputs written under a scratch folder)."""
+    from feedlens.plans.topic_report import topic_report
+    stops = _stops(spark, data_dir, "vectorizing")
+    report = topic_report(_corpus(spark, data_dir), stops, out_dir=scratch_path(spark, "topics"))
+    return report.summary
+
+
+def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coherence of stand-in keyword lists (each topic's 12 most frequent tokens)."""
+    from feedlens.operators.topics import topic_coherence as coherence
+    from feedlens.sources.posts import top_per_group
+    stops = set(_stops(spark, data_dir, "vectorizing"))
+    scored = _scored(spark, data_dir)
+    corpus = scored.select("post_id", TX.whitespace_tokens("text").alias("tokens"))
+    counts = (scored.where(F.col("dominant_topic").isNotNull())
+              .select(F.col("dominant_topic").alias("topic_id"), F.explode(TX.whitespace_tokens("text")).alias("term"))
+              .where(~F.col("term").isin(sorted(stops)))
+              .groupBy("topic_id", "term").agg(F.count(F.lit(1)).alias("n")))
+    keywords = top_per_group(counts, "topic_id", [F.col("n").desc(), F.col("term").asc()], 12).select("topic_id", "term")
+    return coherence(keywords, corpus, "tokens")
+
+
+def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unigram and bigram TF-IDF weights of every post."""
+    from feedlens.operators.terms import tfidf as weigh, tfidf_vocabulary
+    stops = _stops(spark, data_dir, "vectorizing")
+    corpus = _corpus(spark, data_dir).select("post_id", TX.tokenize_ngrams("text", stops).alias("terms")).cache()
+    vocab = tfidf_vocabulary(corpus, "terms", 5000).cache()
+    return weigh(corpus, vocab, corpus.count(), "terms").select("post_id", "term", "weight")
+
+
+def lsa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latent semantic features: TF-IDF rows projected on their top singular directions."""
+    from feedlens.plans.features import lsa_block
+    stops = _stops(spark, data_dir, "vectorizing")
+    corpus = _corpus(spark, data_dir).select("post_id", TX.tokenize_ngrams("text", stops).alias("terms"))
+    block, _model = lsa_block(corpus, "terms")
+    return block
+
+
+def reduce_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post vectors reduced to 16 dimensions."""
+    from feedlens.operators.svd import reduce_embeddings as reduce
+    return reduce(read_table(spark, data_dir, "post_vectors"), "embedding", 16)

@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -62,3 +63,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str = "state"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and return the re-read table.
+
+    Iterative jobs (PageRank, Louvain) use this to cut lineage each round: the re-read table is a
+    plain file scan, so neither the plan nor the optimizer's inferred constraints grow with the
+    number of rounds, and a lost executor only recomputes the current round.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
