@@ -468,3 +468,74 @@ def reduce_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post vectors reduced to 16 dimensions."""
     from feedlens.operators.svd import reduce_embeddings as reduce
     return reduce(read_table(spark, data_dir, "post_vectors"), "embedding", 16)
+
+
+# ---------------------------------------------------------------- sentiment, features and reports
+
+def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon-and-rule sentiment of every post's text."""
+    from feedlens.operators.sentiment import sentiment_scores as score
+    return score(_corpus(spark, data_dir), read_table(spark, data_dir, "lexicon"), "text")
+
+
+def assemble_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deterministic feature block of every stored post (also written as CSV)."""
+    from feedlens.plans.features import row_features
+    rows = row_features(_stored(spark, data_dir))
+    FS.write_csv(rows, scratch_path(spark, "row-features"), single_file=False)
+    return rows
+
+
+def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full per-post feature table (written as CSV)."""
+    from feedlens.plans.features import feature_job as job
+    result = job(_stored(spark, data_dir), read_table(spark, data_dir, "lexicon"),
+                 _stops(spark, data_dir, "vectorizing"), out_path=scratch_path(spark, "features"))
+    return result.features
+
+
+def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the topic and TF-IDF/LSA models, save them, load them back and list what was stored."""
+    from pyspark.ml.clustering import LocalLDAModel
+    from feedlens.plans.features import lsa_block, load_lsa_model, save_lsa_model, topic_block
+    root = scratch_path(spark, "models")
+    corpus = _corpus(spark, data_dir)
+    _, lda_model, vocab = topic_block(corpus.select("post_id", TX.tokenize_alpha("text").alias("tokens")), "tokens")
+    stops = _stops(spark, data_dir, "vectorizing")
+    _, lsa_model = lsa_block(corpus.select("post_id", TX.tokenize_ngrams("text", stops).alias("terms")), "terms")
+    rows = []
+    if lda_model is not None:
+        lda_model.write().overwrite().save(f"{root}/lda")
+        loaded = LocalLDAModel.load(f"{root}/lda")
+        rows.append(("lda", f"{root}/lda", len(vocab), int(loaded.getK())))
+    save_lsa_model(lsa_model, spark, f"{root}/tfidf_lsa")
+    back = load_lsa_model(spark, f"{root}/tfidf_lsa")
+    rows.append(("tfidf_lsa", f"{root}/tfidf_lsa", len(back.vocabulary), int(back.components.shape[1])))
+    return spark.createDataFrame(rows, "model string, path string, vocabulary_size bigint, components int")
+
+
+def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dense vector for every post from the built-in hashing encoder (48 dimensions)."""
+    from feedlens.operators.embed import HashingEncoder, embed_text as embed
+    return embed(_corpus(spark, data_dir), lambda: HashingEncoder(48), "text")
+
+
+def polarity_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top words and collocations of positive and of negative posts."""
+    from feedlens.operators.wordcloud import cloud_terms
+    frame = report_frame(_scored(spark, data_dir))
+    labelled = polarity_split_op(frame, "_sentiment")
+    return cloud_terms(labelled, "polarity", _stops(spark, data_dir, "cloud")).withColumnRenamed("label", "polarity")
+
+
+def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sentiment with its rolling mean and relative volume."""
+    from feedlens.plans.reports import sentiment_timeline as timeline
+    return timeline(_scored(spark, data_dir))
+
+
+def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-line dashboard summary (the chart tables are built alongside)."""
+    from feedlens.plans.reports import dashboard_tables as board
+    return board(_scored(spark, data_dir), _stops(spark, data_dir, "cloud"),
+                 out_dir=scratch_path(spark, "dashboard")).summary
