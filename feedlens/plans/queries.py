@@ -207,7 +207,7 @@ def tokenize_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def widen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post vectors widened to embedding_0 .. embedding_47."""
-    vectors = read_table(spark, data_dir, "post_vectors")
+    vectors = read_table(spark, data_dir, "post_vectors").select("post_id", "embedding")
     return FE.widen(vectors, "embedding", "embedding", 48)
 
 
