@@ -169,31 +169,37 @@ def _candidate_moves(node_tbl: DataFrame, comm: DataFrame, adj: DataFrame, m: fl
     gain = ((F.col("kin") - F.col("kin_own")) / m
             - F.col("k") * (F.col("Dc") - F.col("Dci") + F.col("k")) / (2.0 * m * m))
     cand = cand.withColumn("gain", gain).where(F.col("gain") > eps)
-    best = cand.groupBy("a").agg(F.min_by(F.struct("cb", "ci", "gain"),
+    best = cand.groupBy("a").agg(F.min_by(F.struct("cb", "ci", "gain", "k"),
                                           F.struct(-F.col("gain"), F.col("cb"))).alias("mv"))
     prio = F.struct(-F.col("gain"), F.xxhash64(F.col("node"), F.lit(seed)), F.col("node"))
     return best.select(F.col("a").alias("node"), F.col("mv.cb").alias("target"), F.col("mv.ci").alias("source"),
-                       F.col("mv.gain").alias("gain")).withColumn("key", prio)
+                       F.col("mv.gain").alias("gain"), F.col("mv.k").alias("k")).withColumn("key", prio)
 
 
-def _independent_moves(cand: DataFrame, adj: DataFrame) -> DataFrame:
-    """Moves that can be applied together with exactly additive gains.
+def _independent_moves(cand: DataFrame, adj: DataFrame, m: float) -> DataFrame:
+    """A subset of candidate moves whose combined modularity gain is positive.
 
-    A candidate is kept when it has the best key among the candidates adjacent to it and among
-    all candidates leaving or entering either of its two communities. The best candidate overall
-    always qualifies, so every round makes progress and modularity strictly rises.
+    Moves interact in two harmful ways only: a neighbour leaving the community a node joins (or
+    joining the one it leaves) invalidates its edge count, and several nodes joining one
+    community pay an extra degree penalty of k_i*k_j/(2m^2) per pair. So a candidate is dropped
+    when a better-keyed adjacent candidate leaves its target or enters its source; then, per
+    target community, the best candidate is kept together with every candidate whose gain exceeds
+    k * K / (2 m^2), K being the total degree of that community's surviving candidates. The
+    combined gain then exceeds the best candidate's own gain, and the best candidate overall is
+    always kept, so every round strictly raises modularity. Only aggregates are used, so a
+    community that many nodes want to join is never gathered into one task.
     """
-    touch = (cand.select(F.col("source").alias("cm"), "key")
-             .unionByName(cand.select(F.col("target").alias("cm"), "key"))
-             .groupBy("cm").agg(F.min("key").alias("best")))
-    nbr = (adj.join(cand.select(F.col("node").alias("b"), F.col("key").alias("kb")), "b")
-           .groupBy(F.col("a").alias("node")).agg(F.min("kb").alias("nbest")))
-    return (cand.join(touch.select(F.col("cm").alias("source"), F.col("best").alias("bs")), "source")
-            .join(touch.select(F.col("cm").alias("target"), F.col("best").alias("bt")), "target")
-            .join(nbr, "node", "left")
-            .where((F.col("key") == F.col("bs")) & (F.col("key") == F.col("bt"))
-                   & (F.col("nbest").isNull() | (F.col("key") < F.col("nbest"))))
-            .select("node", "target"))
+    ci = cand.select(F.col("node").alias("a"), F.col("source").alias("sa"), F.col("target").alias("ta"))
+    cj = cand.select(F.col("node").alias("b"), F.col("source").alias("sb"), F.col("target").alias("tb"),
+                     F.col("key").alias("kb"))
+    harm = (adj.select("a", "b").join(ci, "a").join(cj, "b")
+            .where((F.col("sb") == F.col("ta")) | (F.col("tb") == F.col("sa")))
+            .groupBy(F.col("a").alias("node")).agg(F.min("kb").alias("hmin")))
+    safe = cand.join(harm, "node", "left").where(F.col("hmin").isNull() | (F.col("key") < F.col("hmin")))
+    per_target = safe.groupBy("target").agg(F.sum("k").alias("k_total"), F.min("key").alias("best"))
+    kept = safe.join(per_target, "target").where(
+        (F.col("key") == F.col("best")) | (F.col("gain") > F.col("k") * F.col("k_total") / (2.0 * m * m)))
+    return kept.select("node", "target")
 
 
 def louvain(und: DataFrame, eps: float = 1e-7, seed: int = 42, max_levels: int = 50,
@@ -201,13 +207,13 @@ def louvain(und: DataFrame, eps: float = 1e-7, seed: int = 42, max_levels: int =
     """(user, community): multi-level modularity optimisation at resolution 1 (Blondel et al., 2008).
 
     ``und`` holds undirected unit-weight edges (u, v). Each round every node proposes its best
-    positive-gain move; a non-conflicting subset moves at once (see :func:`_independent_moves`).
+    positive-gain move; a subset with provably positive combined gain moves at once (see
+    :func:`_independent_moves`).
     When no node can gain more than ``eps`` the communities are contracted into nodes and the
     process repeats, until a level makes no move. Labels are community names (a member's id).
     """
     spark = und.sparkSession
     checkpoint_root(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     m = float(und.count())
     nodes, loops, adj = _level_tables(und)
     membership = nodes.select(F.col("node").alias("user"), F.col("node")).transform(_save)
@@ -219,10 +225,12 @@ def louvain(und: DataFrame, eps: float = 1e-7, seed: int = 42, max_levels: int =
         comm = node_tbl.select("node", F.col("node").alias("c")).transform(_save)
         moved_any = False
         for _round in range(max_rounds):
+            # The best candidate overall always survives the conflict filter, so an empty move
+            # set means no node can gain: the level is done.
             cand = _candidate_moves(node_tbl, comm, adj, m, eps, seed).transform(_save)
-            if cand.isEmpty():
+            moves = _independent_moves(cand, adj, m).transform(_save)
+            if moves.isEmpty():
                 break
-            moves = _independent_moves(cand, adj).transform(_save)
             comm = (comm.join(moves, "node", "left")
                     .select("node", F.coalesce("target", "c").alias("c")).transform(_save))
             moved_any = True

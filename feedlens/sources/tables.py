@@ -14,7 +14,13 @@ MAX_LOOKUP_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet``; zone-less timestamps become session-time-zone (UTC) timestamps."""
+    """Read ``{data_dir}/{name}.parquet``; zone-less timestamps become session-time-zone (UTC) timestamps.
+
+    Post times are UTC wall times, so the session time zone is pinned to UTC: calendar days and
+    hours then mean UTC days and hours whatever the cluster's default zone.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
     ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
     if ntz:
