@@ -39,11 +39,19 @@ class TopicReport:
 
 def fit_report_model(posts: DataFrame, stop_words, k: int = 8, n_keywords: int = 12, min_df: int = 5,
                      max_df: float = 0.95, max_iter: int = 10, seed: int = 42, text_col: str = "text",
-                     key: str = "post_id") -> ReportModel:
-    """Fit the report model on lower-cased words (2+ word characters, minus stop words)."""
+                     key: str = "post_id", max_vocabulary: int = 2_000_000) -> ReportModel:
+    """Fit the report model on lower-cased words (2+ word characters, minus stop words).
+
+    Every term within the document-frequency bounds is kept; ``max_vocabulary`` only guards the
+    driver, which holds the k x V topic matrix, and fails clearly instead of running out of memory.
+    """
     require_columns(posts, [text_col], "topic report input")
     corpus = posts.select(key, TX.tokenize_words(text_col, stop_words).alias("tokens")).cache()
     vocab_df = TM.count_vectorizer_vocabulary(corpus, "tokens", min_df, max_df)
+    size = vocab_df.count()
+    if size > max_vocabulary:
+        raise ValueError(f"report vocabulary has {size} terms, above max_vocabulary={max_vocabulary}; "
+                         "the fitted topic matrix (k x V) lives on the driver, so raise min_df or the limit")
     vocab = sorted(r.term for r in vocab_df.select("term").collect())
     feats = TP.count_features(corpus, "tokens", vocab).cache()
     model = TP.fit_lda(feats, k, max_iter=max_iter, seed=seed, learning_decay=BATCH_DECAY)

@@ -33,3 +33,14 @@ def test_no_python_evaluation(spark, sf001, name):
 def test_dedupe_uses_partial_aggregation(spark, sf001):
     plan = _plan(Q.dedupe_posts(spark, sf001))
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 2
+
+
+@pytest.mark.parametrize("name", ["topic_examples", "feed_top_posts"])
+def test_top_n_per_group_limits_before_shuffle(spark, sf001, name):
+    plan = _plan(getattr(Q, name)(spark, sf001))
+    assert "WindowGroupLimit" in plan
+
+
+def test_latest_posts_is_a_top_n(spark, sf001):
+    plan = _plan(Q.latest_posts(spark, sf001))
+    assert "TakeOrderedAndProject" in plan
