@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedlens.operators import graph as G
 from feedlens.sources.files import write_csv
@@ -34,10 +34,14 @@ def network_report(posts: DataFrame, out_dir: str | None = None, top_n: int = 20
     counts = G.graph_counts(graph)
     row = counts.first()
     log.info("mention graph: %s nodes, %s edges", row["nodes"], row["edges"])
-    ranks = G.pagerank(graph, alpha=alpha)
-    top = G.top_ranked(ranks, top_n)
     und = G.undirected_edges(graph).cache()
-    membership = G.louvain(und, seed=seed)
+    # PageRank and Louvain are independent iterative jobs; submitting them from two threads lets
+    # the scheduler overlap their many small stages.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        ranks_future = pool.submit(G.pagerank, graph, alpha)
+        membership = G.louvain(und, seed=seed)
+        ranks = ranks_future.result()
+    top = G.top_ranked(ranks, top_n)
     communities = G.label_communities(membership)
     n_comm = communities.select("community").distinct().count()
     q = G.modularity(und, membership)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import text as TX
 from feedlens.functions.engagement import engagement_raw as engagement_raw_expr
-from feedlens.functions.time import epoch_to_timestamp, parse_datetime_text
+from feedlens.functions.time import parse_datetime_text
 from feedlens.operators import features as FE
 from feedlens.operators import reports as R
 from feedlens.operators.resolve import (ensure_clean_text as ensure_clean_text_op, fill_nulls as fill_nulls_op,

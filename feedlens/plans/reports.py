@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedlens.operators import reports as R
 from feedlens.operators.resolve import polarity_split, report_frame

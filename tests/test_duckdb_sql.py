@@ -1,4 +1,4 @@
-"""Every query with a reference SQL file equals DuckDB's answer on the same tables."""
+"""Every query with a DuckDB SQL statement of its result equals DuckDB's answer on the same tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from compare import compare
+from tests.compare import compare
 from feedlens.plans import queries as Q
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "feedlens" / "plans" / "sql"
@@ -16,7 +16,7 @@ NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in LANDED)
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_duckdb_sql(spark, sf001, name):
     sql = (SQL_DIR / f"{name}.sql").read_text()
     problems = compare(getattr(Q, name)(spark, sf001), sf001, sql)
     assert not problems, problems
@@ -24,7 +24,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["daily_sentiment", "clean_ingest", "dedupe_posts", "upsert_features",
                                   "parse_datetime", "feed_top_posts", "text_style_stats", "engagement_norm"])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, data_root, name):
     odd = str(Path(data_root) / "odd")
     sql = (SQL_DIR / f"{name}.sql").read_text()
     problems = compare(getattr(Q, name)(spark, odd), odd, sql)
