@@ -268,10 +268,14 @@ def collect_batch_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collected rows written as a headed CSV file and read back with the declared schema."""
+    """Collected rows written as headed CSV and read back with the declared schema.
+
+    The whole table is written as one folder of headed part files (one per task) rather than a
+    single file, so the write stays parallel as the table grows; the folder reads back as one table.
+    """
     from feedlens.sources.schemas import RAW_POSTS
     path = scratch_path(spark, "raw-csv")
-    FS.write_csv(read_table(spark, data_dir, "raw_posts"), path)
+    FS.write_csv(read_table(spark, data_dir, "raw_posts"), path, single_file=False)
     return FS.read_csv(spark, path, RAW_POSTS)
 
 
