@@ -66,6 +66,7 @@ def topic_report(posts: DataFrame, stop_words, out_dir: str | None = None, k: in
 
     Writes the summary and every input row with dominant_topic and topic_confidence under ``out_dir``.
     """
+    posts = posts.cache()
     fitted = fit_report_model(posts, stop_words, k, n_keywords, seed=seed, text_col=text_col, key=key)
     mix = fitted.mixtures.cache()
     assigned = TP.dominant_topic(mix, "mixture").select(key, "dominant_topic", "topic_confidence")
