@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,14 +126,22 @@ def topic_coherence(keywords: DataFrame, corpus: DataFrame, tokens_col: str = "t
     intervals of one word in one post are merged, so word counts are interval lengths and pair
     counts are interval overlaps. Overlaps are found by joining interval pieces that share a
     block of ``window`` consecutive starts, so each join key holds a bounded number of pieces.
-    ``keywords`` has (topic_id, term); terms found in no window are dropped.
+    Only keyword positions are exploded (the keyword list is small and bounded), and the final
+    scores are computed from at most topics x keywords^2 counts. ``keywords`` has (topic_id, term);
+    terms found in no window are dropped.
     """
     spark = corpus.sparkSession
+    kw_rows = keywords.select(F.col("topic_id").cast("int").alias("topic_id"), "term").distinct().collect()
+    topics: dict[int, list[str]] = {}
+    for r in kw_rows:
+        topics.setdefault(r.topic_id, []).append(r.term)
+    words = sorted({r.term for r in kw_rows})
+    kw = spark.createDataFrame([(r.topic_id, r.term) for r in kw_rows], "topic_id int, word string")
+    word_arr = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
     sized = corpus.select(key, F.col(tokens_col).alias("tok"), F.size(tokens_col).alias("L"))
-    total_windows = sized.agg(F.sum(F.greatest(F.col("L") - (window - 1), F.lit(1)))).first()[0] or 0
-    kw = keywords.select("topic_id", F.col("term").alias("word")).distinct()
-    words = F.broadcast(kw.select("word").distinct())
-    occ = (sized.select(key, "L", F.posexplode("tok").alias("pos", "word")).join(words, "word"))
+    hits = F.filter(F.transform("tok", lambda t, i: F.struct(i.alias("pos"), t.alias("word"))),
+                    lambda s: F.array_contains(word_arr, s["word"]))
+    occ = sized.select(key, "L", F.explode(hits).alias("h")).select(key, "L", "h.pos", "h.word")
     long_post = F.col("L") > window
     occ = occ.select(key, "word", "pos",
                      F.when(long_post, F.greatest(F.col("pos") - (window - 1), F.lit(0))).otherwise(0).alias("lo"),
@@ -138,9 +150,9 @@ def topic_coherence(keywords: DataFrame, corpus: DataFrame, tokens_col: str = "t
     prev_hi = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
     islands = (occ.withColumn("start", F.when(prev_hi.isNull() | (F.col("lo") > prev_hi + 1), 1).otherwise(0))
                .withColumn("island", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-               .groupBy(key, "word", "island").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")))
-    islands = islands.cache()
-    word_windows = islands.groupBy("word").agg(F.sum(F.col("hi") - F.col("lo") + 1).alias("n"))
+               .groupBy(key, "word", "island").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))).cache()
+    word_windows = {r.word: r.n for r in islands.groupBy("word").agg(
+        F.sum(F.col("hi") - F.col("lo") + 1).alias("n")).collect()}
     pieces = (islands.withColumn("block", F.explode(F.sequence(F.floor(F.col("lo") / window),
                                                                F.floor(F.col("hi") / window))))
               .select(key, "word", "block",
@@ -152,31 +164,32 @@ def topic_coherence(keywords: DataFrame, corpus: DataFrame, tokens_col: str = "t
     b = pieces.select("topic_id", key, "block", F.col("word").alias("b"), F.col("lo").alias("lo_b"),
                       F.col("hi").alias("hi_b"))
     overlap = F.least("hi_a", "hi_b") - F.greatest("lo_a", "lo_b") + 1
-    co = (a.join(b, ["topic_id", key, "block"]).where(F.col("a") < F.col("b"))
-          .withColumn("ov", overlap).where(F.col("ov") > 0)
-          .groupBy("topic_id", "a", "b").agg(F.sum("ov").alias("n_ab")))
-    present = kw.join(word_windows, "word").where(F.col("n") > 0)
-    pa = present.select("topic_id", F.col("word").alias("a"), F.col("n").alias("n_a"))
-    pb = present.select("topic_id", F.col("word").alias("b"), F.col("n").alias("n_b"))
-    pairs = (pa.join(pb, "topic_id").join(co, ["topic_id", "a", "b"], "left")
-             .withColumn("n_ab", F.when(F.col("a") == F.col("b"), F.col("n_a"))
-                         .when(F.col("a") < F.col("b"), F.coalesce("n_ab", F.lit(0)))))
-    mirrored = co.select("topic_id", F.col("b").alias("a"), F.col("a").alias("b"), F.col("n_ab").alias("n_ba"))
-    pairs = (pairs.join(mirrored, ["topic_id", "a", "b"], "left")
-             .withColumn("n_ab", F.coalesce("n_ab", "n_ba", F.lit(0))).drop("n_ba"))
+    co_rows = (a.join(b, ["topic_id", key, "block"]).where(F.col("a") < F.col("b"))
+               .withColumn("ov", overlap).where(F.col("ov") > 0)
+               .groupBy("topic_id", "a", "b").agg(F.sum("ov").alias("n_ab")).collect())
+    total_windows = sized.agg(F.sum(F.greatest(F.col("L") - (window - 1), F.lit(1)))).first()[0] or 0
+    islands.unpersist()
+    co = {(r.topic_id, r.a, r.b): r.n_ab for r in co_rows}
+    results = []
     tw = float(total_windows) if total_windows else 1.0
-    p_ab = F.col("n_ab") / tw + eps
-    npmi = F.log(p_ab / ((F.col("n_a") / tw) * (F.col("n_b") / tw))) / -F.log(p_ab)
-    m = pairs.select("topic_id", "a", "b", npmi.alias("npmi"))
-    col_sum = m.groupBy("topic_id", "b").agg(F.sum("npmi").alias("s"))
-    s_norm = col_sum.groupBy("topic_id").agg(F.sqrt(F.sum(F.col("s") * F.col("s"))).alias("s_norm"))
-    per_word = (m.join(col_sum, ["topic_id", "b"])
-                .groupBy("topic_id", "a").agg(F.sum(F.col("npmi") * F.col("s")).alias("dot"),
-                                              F.sqrt(F.sum(F.col("npmi") * F.col("npmi"))).alias("v_norm")))
-    cos = (per_word.join(s_norm, "topic_id")
-           .select("topic_id", F.when((F.col("v_norm") > 0) & (F.col("s_norm") > 0),
-                                      F.col("dot") / (F.col("v_norm") * F.col("s_norm"))).otherwise(0.0).alias("cos")))
-    scores = cos.groupBy("topic_id").agg(F.avg("cos").alias("coherence"))
-    topics = kw.select("topic_id").distinct()
-    result = topics.join(scores, "topic_id", "left").select(F.col("topic_id").cast("int"), "coherence")
-    return result
+    for topic_id in sorted(topics):
+        present = sorted(t for t in set(topics[topic_id]) if word_windows.get(t, 0) > 0)
+        if not present:
+            results.append((topic_id, None))
+            continue
+        p = np.array([word_windows[t] / tw for t in present])
+        n = len(present)
+        m = np.zeros((n, n))
+        for x in range(n):
+            for y in range(n):
+                if x == y:
+                    joint = p[x]
+                else:
+                    lo, hi = (present[x], present[y]) if present[x] < present[y] else (present[y], present[x])
+                    joint = co.get((topic_id, lo, hi), 0) / tw
+                m[x, y] = math.log((joint + eps) / (p[x] * p[y])) / -math.log(joint + eps)
+        total = m.sum(axis=0)
+        norms = np.linalg.norm(m, axis=1) * np.linalg.norm(total)
+        cos = np.where(norms > 0, (m @ total) / np.where(norms > 0, norms, 1.0), 0.0)
+        results.append((topic_id, float(cos.mean())))
+    return spark.createDataFrame(results, "topic_id int, coherence double")
