@@ -24,11 +24,12 @@ def _squash(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, P.WS_RUN, " "))
 
 
-def _stop_array(stop_words: Sequence[str]) -> Column:
+def _not_stop(token: Column, stop_words: Sequence[str]) -> Column:
+    """True when ``token`` is not a stop word. A literal IN list is planned as a hash-set lookup."""
     words = sorted(set(stop_words))
     if not words:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(w) for w in words])
+        return F.lit(True)
+    return ~token.isin(words)
 
 
 def whitespace_tokens(col: Column | str) -> Column:
@@ -52,8 +53,7 @@ def clean_batch(col: Column | str) -> Column:
 
 def remove_stopwords(col: Column | str, stop_words: Sequence[str]) -> Column:
     """Drop whitespace tokens whose lower-case form is a stop word; keep order, case, punctuation, repeats."""
-    stops = _stop_array(stop_words)
-    kept = F.filter(whitespace_tokens(col), lambda t: ~F.array_contains(stops, F.lower(t)))
+    kept = F.filter(whitespace_tokens(col), lambda t: _not_stop(F.lower(t), stop_words))
     return F.array_join(kept, " ")
 
 
@@ -62,9 +62,8 @@ def clean_ingest(col: Column | str, stop_words: Sequence[str]) -> Column:
     c = F.regexp_replace(_text(col), P.URL, "")
     c = F.regexp_replace(c, P.MDLINK, "")
     c = F.lower(F.regexp_replace(c, P.NOT_ALNUM_OR_WS, ""))
-    stops = _stop_array(stop_words)
     tokens = F.regexp_extract_all(c, F.lit(P.NONWS_RUN), F.lit(0))
-    return F.array_join(F.filter(tokens, lambda t: ~F.array_contains(stops, t)), " ")
+    return F.array_join(F.filter(tokens, lambda t: _not_stop(t, stop_words)), " ")
 
 
 def tokenize_alpha(col: Column | str, min_len: int = 2, max_len: int = 15) -> Column:
@@ -77,8 +76,7 @@ def tokenize_words(col: Column | str, stop_words: Sequence[str] = ()) -> Column:
     """Lower-cased maximal runs of two or more word characters, minus stop words."""
     words = F.regexp_extract_all(F.lower(_text(col)), F.lit(P.WORD_RUN2), F.lit(0))
     if stop_words:
-        stops = _stop_array(stop_words)
-        words = F.filter(words, lambda t: ~F.array_contains(stops, t))
+        words = F.filter(words, lambda t: _not_stop(t, stop_words))
     return words
 
 
