@@ -137,10 +137,9 @@ def topic_coherence(keywords: DataFrame, corpus: DataFrame, tokens_col: str = "t
         topics.setdefault(r.topic_id, []).append(r.term)
     words = sorted({r.term for r in kw_rows})
     kw = spark.createDataFrame([(r.topic_id, r.term) for r in kw_rows], "topic_id int, word string")
-    word_arr = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
     sized = corpus.select(key, F.col(tokens_col).alias("tok"), F.size(tokens_col).alias("L"))
     hits = F.filter(F.transform("tok", lambda t, i: F.struct(i.alias("pos"), t.alias("word"))),
-                    lambda s: F.array_contains(word_arr, s["word"]))
+                    lambda s: s["word"].isin(words) if words else F.lit(False))
     occ = sized.select(key, "L", F.explode(hits).alias("h")).select(key, "L", "h.pos", "h.word")
     long_post = F.col("L") > window
     occ = occ.select(key, "word", "pos",

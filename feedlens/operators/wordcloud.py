@@ -28,11 +28,10 @@ def cloud_terms(posts: DataFrame, label_col: str, stop_words: Sequence[str], tex
                 key: str = "post_id", max_terms: int = MAX_TERMS, threshold: float = LL_THRESHOLD) -> DataFrame:
     """(label, term, count, weight): the ``max_terms`` heaviest terms per label, weight = count / top count."""
     stops = sorted({w.lower() for w in stop_words})
-    stop_arr = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
     raw = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(TOKEN), F.lit(0))
     cleaned = F.transform(raw, lambda t: F.regexp_replace(F.regexp_replace(t, "(?i)'s$", ""), "'+$", ""))
     kept = F.filter(cleaned, lambda t: (F.length(t) > 0) & ~t.rlike(r"^[0-9]+$")
-                    & ~F.array_contains(stop_arr, F.lower(t)))
+                    & (~F.lower(t).isin(stops) if stops else F.lit(True)))
     words = posts.select(F.col(label_col).alias("label"), key, kept.alias("w")).cache()
     # Commonest spelling of each lower-case form.
     spelled = (words.select("label", F.explode("w").alias("word"))
