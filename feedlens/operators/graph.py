@@ -81,14 +81,13 @@ def pagerank(graph: DataFrame, alpha: float = 0.85, tol: float = 1e-9, max_iter:
     """
     spark = graph.sparkSession
     checkpoint_root(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = graph_nodes(graph).checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "user string, pagerank double")
     out_deg = graph.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("out"))
     links = (graph.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("share"))
-             .repartition(n_parts, "src").checkpoint())
+             .repartition("src").checkpoint())
     inflow = spark.createDataFrame([], "user string, inflow double")
     c = 1.0 / n
     previous = None
