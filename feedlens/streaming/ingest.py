@@ -88,6 +88,24 @@ def first_landed_frame(landed: DataFrame, stop_words: Sequence[str], feed: str |
     return _clean(normalize_posts(firsts, epoch_as_timestamp=False), stop_words)
 
 
+def within_watermark_frame(landed: DataFrame, stop_words: Sequence[str], delay: str = "7 days",
+                           feed: str | None = "marketing", listing: str | None = "new") -> DataFrame:
+    """Ingest rows de-duplicated by post id with bounded state: copies landing within ``delay`` of
+    each other (by landing time) are dropped, and state for an id expires after that.
+
+    This trades exactness for a state store that does not grow with all ids ever seen; use
+    :func:`first_landed_frame` when a copy must be dropped however late it lands.
+    """
+    rows = landed
+    if feed is not None:
+        rows = rows.where(F.col("feed") == feed)
+    if listing is not None:
+        rows = rows.where(F.col("listing") == listing)
+    rows = (rows.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+            .withWatermark("fetched_at", delay).dropDuplicatesWithinWatermark(["id"]))
+    return _clean(normalize_posts(rows.drop("_landed_file"), epoch_as_timestamp=False), stop_words)
+
+
 def start_ingest(frame: DataFrame, store_path: str, checkpoint_path: str, run_once: bool = False,
                  interval: str = "1 hour", query_name: str | None = None) -> StreamingQuery:
     """Append the stream to the day-partitioned Parquet store with exactly-once file commits.
