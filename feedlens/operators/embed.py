@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from feedlens.functions import patterns as P
+from feedlens.session import ship_package
 
 
 class HashingEncoder:
@@ -45,6 +46,7 @@ def embed_text(df: DataFrame, encoder_factory: Callable[[], Callable[[list[str]]
     The factory runs once per task (so a model is loaded once per worker process, not per row)
     and texts are encoded in batches of ``batch_size``.
     """
+    ship_package(df.sparkSession)
     schema = T.StructType([T.StructField(key, df.schema[key].dataType),
                            T.StructField(out, T.ArrayType(T.FloatType()))])
 

@@ -76,3 +76,36 @@ def materialize(df, name: str = "state"):
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers on every executor.
+
+    Steps that run Python inside tasks (SVD passes, the embedding encoder, the stream's
+    first-copy state) pickle functions defined in this package, so executors must be able to
+    import it. The package is zipped once per session into the shared checkpoint folder and
+    registered with ``addPyFile``; Spark distributes it to the executors.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "package")
+    local_target = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local_target:
+        local_target = os.path.join(tempfile.mkdtemp(prefix="feedlens-pkg-"), "pkg")
+    os.makedirs(local_target, exist_ok=True)
+    archive = os.path.join(local_target, "feedlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -23,6 +23,7 @@ from feedlens.plans.jobs import POST_COLUMNS
 from feedlens.sources.posts import normalize_posts
 from feedlens.sources.schemas import SUBMISSIONS
 from feedlens.functions.time import epoch_to_timestamp
+from feedlens.session import ship_package
 
 
 def read_landed(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
@@ -81,6 +82,7 @@ def first_landed_frame(landed: DataFrame, stop_words: Sequence[str], feed: str |
         rows = rows.where(F.col("feed") == feed)
     if listing is not None:
         rows = rows.where(F.col("listing") == listing)
+    ship_package(landed.sparkSession)
     rows = rows.withColumn("_landed_row", F.col("_metadata.row_index"))
     out_schema = T.StructType([f for f in rows.schema.fields if f.name not in ("_landed_file", "_landed_row")])
     firsts = rows.groupBy("id").applyInPandasWithState(
