@@ -1,8 +1,9 @@
 """N-gram Jaccard self-join of documents by grouped prefixes.
 
 Two sets of word shingles as similar as asked for must share one of the first few shingles of each set in
-any fixed order. Sets with the same size and the same such prefix form one group, so groups, not documents,
-are matched on shared prefix shingles. Group pairs that size or a sketch of the sets rules out are filtered;
+any fixed order. A set with too many shingles that no other set has can have no partner and leaves early. Of
+the rest, sets with the same size and the same prefix form one group, so groups, not documents, are matched on
+shared prefix shingles. Group pairs that size or a sketch of the sets rules out are filtered;
 the rest tie groups into clusters, whose members are compared exactly.
 """
 
@@ -23,9 +24,10 @@ from feedlens.session import ship_package
 CELL_BITS = 18
 SKETCH = ["b0", "b1", "b2", "b3"]
 #: Members of a cluster block; larger clusters are compared block by block.
-BLOCK_SETS, BLOCK_SHINGLES = 2048, 4_000_000
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 1_000_000
 EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-PROFILE = "doc_id long, n_shingles long, k0 long, k1 long, prefix array<long>, b0 long, b1 long, b2 long, b3 long"
+PROFILE = ("doc_id long, n_shingles long, k0 long, k1 long, prefix_key long, sampled long, first array<long>, "
+           "b0 long, b1 long, b2 long, b3 long")
 
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -62,9 +64,18 @@ def common_cells(docs: DataFrame, size: int) -> np.ndarray:
     return common
 
 
+def sample_end(percent: int) -> np.uint64:
+    """Uncommon shingles with a hash below this are looked at in every set: rather more than a prefix holds."""
+    return np.uint64(min(1.0, 1.3 * (100 - percent) / 100 + 0.01) * (2**64 - 2**12))
+
+
 def profiles(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """For each document its set's size, key (128 bits), prefix and sketch (parity of shingles per bit)."""
-    kinds = [pa.int64()] * 4 + [pa.list_(pa.int64())] + [pa.int64()] * 4
+    """For each document its set's size, key (128 bits), first shingles and sketch (parity of shingles per bit).
+
+    ``first`` begins with the ``sampled`` shingles below ``sample_end`` and holds the whole prefix.
+    """
+    kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] + [pa.int64()] * 4
+    end = sample_end(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,10 +85,14 @@ def profiles(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> Da
                     n = len(found)
                     spread = mixed(found ^ np.uint64(1))
                     frequent = common[(found >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
-                    prefix = np.concatenate([found[~frequent], found[frequent]])[:n + (-percent * n // 100) + 1 if n else 0]
+                    order = np.concatenate([found[~frequent], found[frequent]])
+                    length = n + (-percent * n // 100) + 1 if n else 0
+                    sampled = int(np.searchsorted(found[~frequent], end))
+                    begin = mixed(order[:length] + np.arange(length, dtype=np.uint64)).sum(dtype=np.uint64)
                     bits = np.packbits(np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1)
-                    key = np.array([spread.sum(dtype=np.uint64), np.bitwise_xor.reduce(spread, initial=np.uint64(0))]).view(np.int64)
-                    rows.append((doc_id, n, *key.tolist(), prefix.view(np.int64), *bits.view(np.int64).tolist()))
+                    keys = np.array([spread.sum(dtype=np.uint64), np.bitwise_xor.reduce(spread, initial=np.uint64(0)), begin])
+                    rows.append((doc_id, n, *keys.view(np.int64).tolist(), sampled,
+                                 order[:max(length, sampled)].view(np.int64), *bits.view(np.int64).tolist()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                                  names=[c.split()[0] for c in PROFILE.split(", ")])
@@ -107,14 +122,28 @@ def could_match(n: np.ndarray, same: np.ndarray, known: np.ndarray, i: np.ndarra
     return (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])) & (apart * (100 + percent) <= both * (100 - percent))
 
 
-def candidate_links(groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of groups (a, b) that share a prefix shingle and may match, or a chain of such pairs."""
+def shared_shingles(listed: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
+    """Rows of (shingle, set_id) whose shingle other sets have too; ``sampled`` tells those below ``sample_end``."""
+    end = sample_end(percent)
+
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "shingle"):
             keys = table["shingle"].to_numpy()
             next_same = np.append(keys[1:] == keys[:-1], False)
-            yield from table.filter(pa.array(next_same | np.roll(next_same, 1))).to_batches()
+            table = table.filter(pa.array(next_same | np.roll(next_same, 1)))
+            keys = table["shingle"].to_numpy().view(np.uint64)
+            sampled = (keys < end) & ~common[(keys >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
+            yield from table.append_column("sampled", pa.array(sampled)).to_batches()
 
+    return (listed.repartition("shingle").sortWithinPartitions("shingle")
+            .mapInArrow(repeated, "shingle long, set_id long, sampled boolean"))
+
+
+def candidate_links(described: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups (a, b) that share a shingle and may match, or a chain of such pairs.
+
+    Rows are (shingle, group_id, n_shingles) with the bits that all and that any of the group's sketches have.
+    """
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "shingle"):
             keys, ids, n = (table[c].to_numpy() for c in ("shingle", "group_id", "n_shingles"))
@@ -141,10 +170,6 @@ def candidate_links(groups: DataFrame, percent: int) -> DataFrame:
             found = found[:, found[0] != found[1]]
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], schema=EDGES)
 
-    listed = groups.select(F.explode("prefix").alias("shingle"), "group_id")
-    shared = (listed.repartition("shingle").sortWithinPartitions("shingle")
-              .mapInArrow(repeated, "shingle long, group_id long"))
-    described = shared.join(groups.drop("prefix"), "group_id")
     return described.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(match, "a long, b long")
 
 
@@ -157,17 +182,20 @@ def exact_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
             blocks, ids = table["block"].to_numpy(), table["doc_id"].to_numpy()
-            sets = [s for _, words in word_chunks(table["text"].combine_chunks()) for s in shingle_sets(words, size)]
             begins = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
             pairs = []
             for begin, end in zip(begins, np.append(begins[1:], len(blocks))):
-                root = connected(similar(sets[begin:end], percent))
+                texts = table["text"].slice(begin, end - begin).combine_chunks()
+                sets = [s for _, words in word_chunks(texts) for s in shingle_sets(words, size)]
+                root = connected(similar(sets, percent))
                 pairs.append(np.stack([ids[begin:end][root], ids[begin:end]]))
             found = np.concatenate(pairs, axis=1)
             found = found[:, found[0] != found[1]]
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], schema=EDGES)
 
-    return members.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
+    # Little data but much work: AQE would put it into few tasks if the number were left to it.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return members.repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -177,7 +205,7 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     kept = counts > 1
     row, column = np.repeat(np.arange(len(sets)), n)[kept[column]], (np.cumsum(kept) - 1)[column[kept[column]]]
     shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = max(256, 8_000_000 // len(sets))
+    width = max(256, 4_000_000 // len(sets))
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     for first in range(0, int(kept.sum()), width):
@@ -185,7 +213,7 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
         holds = np.zeros((len(sets), width), dtype=np.float32)
         holds[row[part], column[part] - first] = 1
         shared += holds @ holds.T
-    return 100 * shared.astype(np.int64) >= percent * (n[:, None] + n - shared.astype(np.int64))
+    return (100 + percent) * shared.astype(np.int64) >= percent * (n[:, None] + n)
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -200,17 +228,24 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     found = stored(profiles(docs, shingle_words, percent, common), "profiles")
     # Equal sets count once from here on, under their smallest document.
     key = ["n_shingles", "k0", "k1"]
-    sets = stored(found.where("n_shingles > 0").groupBy(*key).agg(
-        F.min("doc_id").alias("set_id"), *(F.any_value(c).alias(c) for c in ("prefix", *SKETCH))), "sets")
-    sets = sets.withColumn("prefix_key", F.xxhash64("prefix"))
-    groups = stored(sets.groupBy("n_shingles", "prefix_key").agg(
-        F.min("set_id").alias("group_id"), F.count("*").alias("members"), F.any_value("prefix").alias("prefix"),
+    sets = stored(found.where("n_shingles > 0").groupBy(*key, "prefix_key", *SKETCH).agg(
+        F.min("doc_id").alias("set_id"), F.max("sampled").alias("sampled")), "sets")
+    listed = (found.select(F.col("doc_id").alias("set_id"), "first").join(sets.select("set_id"), "set_id", "left_semi")
+              .select(F.explode("first").alias("shingle"), "set_id"))
+    shared = stored(shared_shingles(listed, percent, common), "shared-shingles")
+
+    # A partner holds all but (100 - percent) % of a set's shingles; with more than that of its own, a set has none.
+    own = F.col("sampled") - F.col("shared")
+    live = stored(sets.join(shared.groupBy("set_id").agg(F.count_if("sampled").alias("shared")), "set_id")
+                  .where(own * 100 <= F.col("n_shingles") * (100 - percent)).select("set_id", "n_shingles", "prefix_key", *SKETCH), "live-sets")
+    groups = stored(live.groupBy("n_shingles", "prefix_key").agg(
+        F.min("set_id").alias("group_id"), F.count("*").alias("members"),
         *(F.bit_and(b).alias(f"all_{b}") for b in SKETCH), *(F.bit_or(b).alias(f"any_{b}") for b in SKETCH)), "groups")
-
-    clusters = components(candidate_links(groups.drop("prefix_key", "members"), percent))
+    described = shared.select("shingle", F.col("set_id").alias("group_id")).join(groups.drop("prefix_key", "members"), "group_id")
+    clusters = components(candidate_links(described, percent))
     placed = groups.select("n_shingles", "prefix_key", "group_id", "members").join(
         clusters, F.col("group_id") == F.col("node"), "left").where("members > 1 or component is not null")
-    members = stored(sets.select("n_shingles", "prefix_key", "set_id").join(placed, ["n_shingles", "prefix_key"])
+    members = stored(live.select("n_shingles", "prefix_key", "set_id").join(placed, ["n_shingles", "prefix_key"])
                      .select("set_id", "n_shingles", F.coalesce("component", "group_id").alias("cluster")), "members")
     blocks = members.groupBy("cluster").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
