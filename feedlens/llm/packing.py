@@ -8,6 +8,7 @@ equal packs are counted as one pattern. Pieces then find their pattern by their
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ class WordTokenizer:
     order; most runs repeat, so few need the tokenizer itself. The memory is emptied at ``keep`` runs.
     """
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 1_200_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,7 +48,7 @@ class WordTokenizer:
         for i in range(0, len(new), 10_000):
             part = new[i:i + 10_000]
             for run, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[run] = b"".join(t.to_bytes(4, "little") for t in found.ids)
+                self.known[run] = struct.pack(f"<{len(found.ids)}I", *found.ids)
         return [b"".join(map(self.known.__getitem__, r)) for r in runs]
 
 

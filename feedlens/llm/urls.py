@@ -50,17 +50,18 @@ def fixed_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Colum
     return rule, verdict
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_pages: int, min_confidence: float) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float, min_pages: int, min_confidence: float,
+               min_lift: float = 1.5) -> DataFrame:
     """Token combinations (tokens, confidence) that foretell ``unwanted`` in rows of (tokens, unwanted).
 
     Combinations in fewer than ``min_support`` of the rows or ``min_pages`` rows or right in less than ``min_confidence`` of
-    their own are pruned, and so is a combination that holds all tokens of another at least as sure.
+    their own are pruned, as are those that hit hardly more often than any page would (``min_lift``), and so is a combination that holds all tokens of another at least as sure.
     """
     baskets = labelled.select(F.when(F.col("unwanted"), F.array_append("tokens", F.lit(UNWANTED)))
                               .otherwise(F.col("tokens")).alias("items"))
     support = min(1.0, max(min_support, min_pages / max(1, baskets.count())))
     model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
-    rules = stored(model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED)))
+    rules = stored(model.associationRules.where((F.col("consequent") == F.array(F.lit(UNWANTED))) & (F.col("lift") >= min_lift))
                    .select(F.array_sort("antecedent").alias("tokens"), "confidence"), "url-rules")
     wider = rules.select(F.col("tokens").alias("_fewer"), F.col("confidence").alias("_sure"),
                          F.explode("tokens").alias("_token"))
