@@ -13,9 +13,9 @@ MAX_YEAR = 2262
 # A guard well outside that range, applied before conversion so that huge values cannot overflow.
 _EPOCH_GUARD = 9.3e9
 
-EPOCH_TEXT = r"^[0-9]+(\.[0-9]+)?$"
-WALL_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-ISO_Z_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+EPOCH_TEXT = r"^[0-9]+(\.[0-9]+)?\z"
+WALL_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+ISO_Z_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def _in_range(ts: Column) -> Column:
@@ -35,10 +35,9 @@ def parse_datetime_text(col: Column | str) -> Column:
     Digits with an optional fraction are epoch seconds (microsecond precision);
     'YYYY-MM-DD HH:MM:SS[.ffffff]' and 'YYYY-MM-DDTHH:MM:SSZ' are UTC wall times; anything else is null.
     """
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
-    epoch = F.when(c.rlike(EPOCH_TEXT) & (F.length(c) < 30),
-                   F.when(c.cast("decimal(30,6)") < _EPOCH_GUARD,
-                          F.timestamp_seconds(c.cast("decimal(30,6)"))))
+    c = F.col(col) if isinstance(col, str) else col
+    seconds = c.try_cast("decimal(30,6)")
+    epoch = F.when(c.rlike(EPOCH_TEXT) & (seconds < _EPOCH_GUARD), F.timestamp_seconds(seconds))
     wall = F.when(c.rlike(WALL_TEXT), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")))
     iso = F.when(c.rlike(ISO_Z_TEXT), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
     return _in_range(F.coalesce(epoch, wall, iso))

@@ -77,7 +77,7 @@ def pagerank(graph: DataFrame, alpha: float = 0.85, tol: float = 1e-9, max_iter:
     source-partitioned edges with the last inflow table and one partially aggregated shuffle to the
     destinations, checkpointed; the total inflow (hence d) is observed during that same job.
     Stops when the L1 change of the ranks falls below ``tol`` (absolute, so the bound does not
-    loosen as the graph grows) or after ``max_iter`` rounds.
+    loosen as the graph grows); raises an error if they still move after ``max_iter`` rounds.
     """
     spark = graph.sparkSession
     checkpoint_root(spark)
@@ -115,6 +115,8 @@ def pagerank(graph: DataFrame, alpha: float = 0.85, tol: float = 1e-9, max_iter:
         previous, inflow, c = inflow, new, c_new
         if done:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds")
     ranks = nodes.join(inflow, "user", "left").select(
         "user", (F.lit(alpha) * F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(c)).alias("pagerank"))
     return ranks

@@ -8,19 +8,22 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import text as TX
-from feedlens.functions.time import epoch_to_timestamp
+from feedlens.functions.time import parse_datetime
 from feedlens.operators import svd as S
 from feedlens.operators import terms as TM
 from feedlens.operators import topics as TP
 from feedlens.operators.features import engagement_features, text_statistics, widen
 from feedlens.operators.resolve import ensure_clean_text
+from feedlens.session import materialize
 from feedlens.sources.posts import dedupe_posts
 from feedlens.sources.tables import require_columns, require_rows
 
@@ -82,6 +85,19 @@ def lsa_block(corpus: DataFrame, terms_col: str = "terms", max_features: int = 5
     return block, model
 
 
+def save_topic_model(model, vocabulary: list[str], spark, path: str) -> None:
+    """Persist a topic model with the vocabulary that its term numbers refer to."""
+    model.write().overwrite().save(os.path.join(path, "model"))
+    spark.createDataFrame(list(enumerate(vocabulary)), "term_id int, term string") \
+        .write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
+
+
+def load_topic_model(spark, path: str):
+    """The model and vocabulary written by :func:`save_topic_model`."""
+    terms = spark.read.parquet(os.path.join(path, "vocabulary")).orderBy("term_id").collect()
+    return LocalLDAModel.load(os.path.join(path, "model")), [r.term for r in terms]
+
+
 def save_lsa_model(model: LsaModel, spark, path: str) -> None:
     """Persist vocabulary, document frequencies and components as Parquet plus a small JSON header."""
     rows = [(i, t, d, [float(x) for x in model.components[i]]) for i, (t, d) in enumerate(zip(model.vocabulary, model.df))]
@@ -120,13 +136,12 @@ def row_features(stored: DataFrame) -> DataFrame:
     """
     require_columns(stored, ["post_id", "text"], "stored posts")
     require_rows(stored, "stored posts")
-    posts = dedupe_posts(stored) if "_id" in stored.columns else stored
+    posts = dedupe_posts(stored)
     posts = ensure_clean_text(posts)
     if "_id" in posts.columns:
         posts = posts.drop("_id")
     base_cols = [c for c in posts.columns if c != "post_id"]
-    posts = posts.withColumn("created_utc_parsed", epoch_to_timestamp("created_utc")
-                             if "created_utc" in posts.columns else F.lit(None).cast("timestamp"))
+    posts = posts.withColumn("created_utc_parsed", parse_datetime(posts, "created_utc"))
     out = text_statistics(engagement_features(posts), "clean_text")
     return out.select("post_id", *base_cols, "created_utc_parsed", "engagement_raw", "engagement_norm",
                       "text_length", "word_count", "avg_word_len", "has_url", "uppercase_ratio", "punctuation_count")
@@ -181,12 +196,12 @@ def feature_job(stored: DataFrame, lexicon: DataFrame, vectorizing_stop_words, o
     models = {"lda": lda_model, "lda_vocabulary": lda_vocab, "lsa": lsa_model}
     if save_models_to:
         if lda_model is not None:
-            lda_model.write().overwrite().save(os.path.join(save_models_to, "lda"))
+            save_topic_model(lda_model, lda_vocab, stored.sparkSession, os.path.join(save_models_to, "lda"))
         if lsa_model is not None:
             save_lsa_model(lsa_model, stored.sparkSession, os.path.join(save_models_to, "tfidf_lsa"))
+    out = materialize(out, "features")
     if out_path:
         write_csv(out, out_path, single_file=False)
     if upsert_store is not None and upsert_root:
-        cols = [c for c in out.columns if c in upsert_store.columns or c == "post_id"]
-        write_snapshot(upsert(upsert_store, out.select(*cols), "post_id"), upsert_root, "latest")
+        write_snapshot(upsert(upsert_store, out, "post_id"), upsert_root, uuid.uuid4().hex)
     return FeatureJobResult(out, out_path, models)

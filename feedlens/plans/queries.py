@@ -500,8 +500,8 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the topic and TF-IDF/LSA models, save them, load them back and list what was stored."""
-    from pyspark.ml.clustering import LocalLDAModel
-    from feedlens.plans.features import lsa_block, load_lsa_model, save_lsa_model, topic_block
+    from feedlens.plans.features import (load_lsa_model, load_topic_model, lsa_block, save_lsa_model,
+                                         save_topic_model, topic_block)
     root = scratch_path(spark, "models")
     corpus = _corpus(spark, data_dir)
     _, lda_model, vocab = topic_block(corpus.select("post_id", TX.tokenize_alpha("text").alias("tokens")), "tokens")
@@ -509,9 +509,9 @@ def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     _, lsa_model = lsa_block(corpus.select("post_id", TX.tokenize_ngrams("text", stops).alias("terms")), "terms")
     rows = []
     if lda_model is not None:
-        lda_model.write().overwrite().save(f"{root}/lda")
-        loaded = LocalLDAModel.load(f"{root}/lda")
-        rows.append(("lda", f"{root}/lda", len(vocab), int(loaded.getK())))
+        save_topic_model(lda_model, vocab, spark, f"{root}/lda")
+        loaded, terms = load_topic_model(spark, f"{root}/lda")
+        rows.append(("lda", f"{root}/lda", len(terms), int(loaded.getK())))
     save_lsa_model(lsa_model, spark, f"{root}/tfidf_lsa")
     back = load_lsa_model(spark, f"{root}/tfidf_lsa")
     rows.append(("tfidf_lsa", f"{root}/tfidf_lsa", len(back.vocabulary), int(back.components.shape[1])))
@@ -539,7 +539,7 @@ def sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-line dashboard summary (the chart tables are built alongside)."""
+    """The five-line dashboard summary (the chart tables are written beside it)."""
     from feedlens.plans.reports import dashboard_tables as board
     return board(_scored(spark, data_dir), _stops(spark, data_dir, "cloud"),
                  out_dir=scratch_path(spark, "dashboard")).summary

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
@@ -43,7 +43,11 @@ class Dashboard:
 
 
 def dashboard_tables(posts: DataFrame, cloud_stop_words=(), out_dir: str | None = None) -> Dashboard:
-    """Every dashboard table from one cached, resolved and pruned frame; the summary is written as CSV."""
+    """Every dashboard table from one cached, resolved and pruned frame.
+
+    With ``out_dir`` each table is written there as a headed CSV under its own name, the summary as
+    ``final_summary``.
+    """
     frame = report_frame(_pruned(posts)).cache()
     tags = R.hashtag_counts(frame).cache()
     summary = R.summary_metrics(frame, tags)
@@ -60,5 +64,7 @@ def dashboard_tables(posts: DataFrame, cloud_stop_words=(), out_dir: str | None
         polarity_terms=terms,
     )
     if out_dir:
-        write_csv(summary, f"{out_dir}/final_summary")
+        for table in fields(board):
+            name = "final_summary" if table.name == "summary" else table.name
+            write_csv(getattr(board, table.name), f"{out_dir}/{name}")
     return board

@@ -61,9 +61,12 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataF
 
 
 def dedupe_posts(stored: DataFrame) -> DataFrame:
-    """The most advanced version of each post: largest num_comments, then score (null lowest), then _id."""
-    order = [F.col("num_comments").isNotNull(), F.col("num_comments"),
-             F.col("score").isNotNull(), F.col("score"), F.col("_id")]
+    """The most advanced version of each post: largest num_comments, then score (null lowest), then _id.
+
+    Posts from elsewhere than the store have no ``_id``; their other columns then break ties.
+    """
+    ties = ["_id"] if "_id" in stored.columns else [c for c in stored.columns if c != "post_id"]
+    order = [x for c in ("num_comments", "score", *ties) if c in stored.columns for x in (F.col(c).isNotNull(), F.col(c))]
     return latest_version(stored, ["post_id"], order)
 
 
@@ -110,6 +113,7 @@ def feed_top_posts(submissions: DataFrame, n: int = 50, feeds: Sequence[str] | N
                    order: Sequence | None = None) -> DataFrame:
     """The first ``n`` posts of each feed by ``order`` (default newest first), from each post's latest poll."""
     subs = submissions if feeds is None else submissions.where(F.col("feed").isin(list(feeds)))
+    subs = subs.select("feed", "id", "score", "num_comments", "created_utc", "fetched_at")
     latest = latest_polls(subs).withColumn("created_ts", epoch_to_timestamp("created_utc"))
     if order is None:
         order = [F.col("created_ts").desc_nulls_last(), F.col("id").asc()]

@@ -29,7 +29,7 @@ def test_feature_job_rows_columns_models_and_upsert(spark, sf0001):
         assert col in out.columns
     assert out.columns[0] == "post_id"
     assert os.path.isdir(os.path.join(root, "models", "tfidf_lsa"))
-    merged = spark.read.parquet(os.path.join(root, "store", "snapshot=latest"))
+    merged = spark.read.parquet(os.path.join(root, "store"))
     assert merged.count() == merged.select("post_id").distinct().count()
 
 
@@ -50,3 +50,19 @@ def test_latest_posts_unlimited_keeps_all_rows(spark, sf0001):
     from feedlens.sources.posts import latest_posts
     stored = read_table(spark, sf0001, "stored_posts")
     assert latest_posts(stored, None).count() == stored.count()
+
+
+def test_feature_job_on_text_dates_repeated_posts_and_repeated_upserts(spark, sf0001):
+    """Cleaned collection rows have text dates and repeated ids; two upserts in a row keep every feature."""
+    from feedlens.session import scratch_path
+    from feedlens.sources.tables import read_table, stop_list
+    raw = read_table(spark, sf0001, "raw_posts").drop("_id")
+    lexicon, root = read_table(spark, sf0001, "lexicon"), scratch_path(spark, "upserts")
+    stops, store = stop_list(read_table(spark, sf0001, "stop_words"), "vectorizing"), read_table(spark, sf0001, "feature_store")
+    for _ in range(2):
+        out = feature_job(raw, lexicon, stops, upsert_store=store, upsert_root=root).features
+    assert out.count() == raw.select("post_id").distinct().count()
+    assert out.where("created_utc_parsed is not null").count() > 0
+    snapshots = spark.read.parquet(root)
+    assert snapshots.select("snapshot").distinct().count() == 2
+    assert set(out.columns) | {"review_flag"} <= set(snapshots.columns)

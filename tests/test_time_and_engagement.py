@@ -90,3 +90,10 @@ def test_summary_metrics(spark):
     summary = {r.Metric: r.Value for r in R.summary_metrics(frame, R.hashtag_counts(frame)).collect()}
     assert summary == {"Total Posts": "5", "Date Range": "2024-01-01 → 2024-01-05", "Avg Sentiment": "0.2",
                        "Most Common Topic": "1", "Top Hashtag": "N/A"}
+
+
+def test_text_that_is_no_time_is_null(spark):
+    from feedlens.functions.time import parse_datetime_text
+    rows = [("1" * 26,), (" 1716918000",), ("2024-05-28 17:58:34\n",), ("1716918000",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(parse_datetime_text("t")).collect()]
+    assert got[:3] == [None] * 3 and got[3] is not None
