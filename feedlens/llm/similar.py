@@ -65,8 +65,11 @@ def common_cells(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def sample_end(percent: int) -> np.uint64:
-    """Uncommon shingles with a hash below this are looked at in every set: rather more than a prefix holds."""
-    return np.uint64(min(1.0, 1.3 * (100 - percent) / 100 + 0.01) * (2**64 - 2**12))
+    """Uncommon shingles with a hash below this are looked at in every set.
+
+    They are more than a prefix holds: a set leaves early if about half of its shingles are its own.
+    """
+    return np.uint64(min(1.0, 1.5 * (100 - percent) / 100 + 0.05) * (2**64 - 2**12))
 
 
 def profiles(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -112,13 +115,17 @@ def connected(linked: np.ndarray) -> np.ndarray:
     return out
 
 
-def could_match(n: np.ndarray, same: np.ndarray, known: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sizes and sketches of groups ``i`` and ``j`` leave room for the similarity asked for.
+def could_match(n: np.ndarray, own: np.ndarray, same: np.ndarray, known: np.ndarray, i: np.ndarray, j: np.ndarray,
+                percent: int) -> np.ndarray:
+    """Whether sizes, ``own`` shingles and sketches of groups ``i`` and ``j`` leave room for the similarity asked for.
 
-    Each bit on which two sketches surely differ stands for a shingle that only one of the sets has.
+    Each bit on which two sketches surely differ stands for a shingle that only one of the sets has. So does
+    each shingle that no other set has; what one set has over the other, less their difference in size, the
+    other has over the first.
     """
     apart = np.bitwise_count((same[i] ^ same[j]) & known[i] & known[j]).sum(axis=-1, dtype=np.int64)
     both = n[i] + n[j]
+    apart = np.maximum(apart, np.maximum(own[i] + own[j], np.maximum(2 * own[i] - n[i] + n[j], 2 * own[j] - n[j] + n[i])))
     return (100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])) & (apart * (100 + percent) <= both * (100 - percent))
 
 
@@ -142,11 +149,11 @@ def shared_shingles(listed: DataFrame, percent: int, common: np.ndarray) -> Data
 def candidate_links(described: DataFrame, percent: int) -> DataFrame:
     """Pairs of groups (a, b) that share a shingle and may match, or a chain of such pairs.
 
-    Rows are (shingle, group_id, n_shingles) with the bits that all and that any of the group's sketches have.
+    Rows are (shingle, group_id, n_shingles, own) with the bits that all and that any of the group's sketches have.
     """
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "shingle"):
-            keys, ids, n = (table[c].to_numpy() for c in ("shingle", "group_id", "n_shingles"))
+            keys, ids, n, own = (table[c].to_numpy() for c in ("shingle", "group_id", "n_shingles", "own"))
             every, some = (np.stack([table[f"{kind}_{b}"].to_numpy() for b in SKETCH], axis=1).view(np.uint64)
                            for kind in ("all", "any"))
             known = ~(every ^ some)
@@ -156,14 +163,14 @@ def candidate_links(described: DataFrame, percent: int) -> DataFrame:
             small = np.repeat(sizes <= 8, sizes)
             for gap in range(1, 8):
                 i = np.flatnonzero(small[:-gap] & (keys[gap:] == keys[:-gap])) if len(keys) > gap else np.zeros(0, int)
-                i = i[could_match(n, every, known, i, i + gap, percent)]
+                i = i[could_match(n, own, every, known, i, i + gap, percent)]
                 pairs.append(np.stack([ids[i], ids[i + gap]]))
             for begin, m in zip(begins[sizes > 8], sizes[sizes > 8]):
                 root = np.arange(begin, begin + m)
                 for first in range(begin, begin + m, BLOCK_SETS):
                     for second in range(first, begin + m, BLOCK_SETS):
                         part = np.concatenate([np.arange(s, min(s + BLOCK_SETS, begin + m)) for s in sorted({first, second})])
-                        linked = np.stack([could_match(n, every, known, np.full(len(part), i), part, percent) for i in part])
+                        linked = np.stack([could_match(n, own, every, known, np.full(len(part), i), part, percent) for i in part])
                         root = part[connected(linked)]
                         pairs.append(np.stack([ids[root], ids[part]]))
             found = np.unique(np.concatenate(pairs, axis=1), axis=1)
@@ -237,9 +244,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     # A partner holds all but (100 - percent) % of a set's shingles; with more than that of its own, a set has none.
     own = F.col("sampled") - F.col("shared")
     live = stored(sets.join(shared.groupBy("set_id").agg(F.count_if("sampled").alias("shared")), "set_id")
-                  .where(own * 100 <= F.col("n_shingles") * (100 - percent)).select("set_id", "n_shingles", "prefix_key", *SKETCH), "live-sets")
+                  .where(own * 100 <= F.col("n_shingles") * (100 - percent))
+                  .select("set_id", "n_shingles", own.alias("own"), "prefix_key", *SKETCH), "live-sets")
     groups = stored(live.groupBy("n_shingles", "prefix_key").agg(
-        F.min("set_id").alias("group_id"), F.count("*").alias("members"),
+        F.min("set_id").alias("group_id"), F.count("*").alias("members"), F.min("own").alias("own"),
         *(F.bit_and(b).alias(f"all_{b}") for b in SKETCH), *(F.bit_or(b).alias(f"any_{b}") for b in SKETCH)), "groups")
     described = shared.select("shingle", F.col("set_id").alias("group_id")).join(groups.drop("prefix_key", "members"), "group_id")
     clusters = components(candidate_links(described, percent))
