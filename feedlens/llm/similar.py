@@ -3,13 +3,15 @@
 Two sets of word shingles as similar as asked for must share one of the first few shingles of each set in
 any fixed order. A set with too many shingles that no other set has can have no partner and leaves early. Of
 the rest, sets with the same size and the same prefix form one group, so groups, not documents, are matched on
-shared prefix shingles. Group pairs that size or a sketch of the sets rules out are filtered;
-the rest tie groups into clusters, whose members are compared exactly.
+shared prefix shingles. Group pairs that size or a short sketch of the sets rules out are filtered; the rest
+tie groups into clusters. Long texts share some shingles by chance, so members of a cluster first compare
+sketches that are as long as their sets; only texts that these still tie together are compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,12 @@ from feedlens.session import ship_package
 
 CELL_BITS = 18
 SKETCH = ["b0", "b1", "b2", "b3"]
-#: Members of a cluster block; larger clusters are compared block by block.
+#: Sets and shingles of a cluster block; larger clusters are compared block by block. A sketch is far smaller than its text.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1_000_000
+SKETCH_SETS, SKETCH_SHINGLES = 16_384, 200_000_000
 EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 PROFILE = ("doc_id long, n_shingles long, k0 long, k1 long, prefix_key long, sampled long, first array<long>, "
-           "b0 long, b1 long, b2 long, b3 long")
+           "b0 long, b1 long, b2 long, b3 long, sketch binary")
 
 
 def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
@@ -73,11 +76,12 @@ def sample_end(percent: int) -> np.uint64:
 
 
 def profiles(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """For each document its set's size, key (128 bits), first shingles and sketch (parity of shingles per bit).
+    """For each document its set's size, key (128 bits), first shingles and sketches (parity of shingles per bit).
 
-    ``first`` begins with the ``sampled`` shingles below ``sample_end`` and holds the whole prefix.
+    ``first`` begins with the ``sampled`` shingles below ``sample_end`` and holds the whole prefix. ``sketch`` has
+    at least one bit for each shingle; ``b0`` to ``b3`` are the same folded to 256 bits.
     """
-    kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] + [pa.int64()] * 4
+    kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())] + [pa.int64()] * 4 + [pa.binary()]
     end = sample_end(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +96,13 @@ def profiles(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> Da
                     length = n + (-percent * n // 100) + 1 if n else 0
                     sampled = int(np.searchsorted(found[~frequent], end))
                     begin = mixed(order[:length] + np.arange(length, dtype=np.uint64)).sum(dtype=np.uint64)
-                    bits = np.packbits(np.bincount((found & np.uint64(255)).astype(np.int64), minlength=256).astype(np.uint8) & 1)
+                    width = max(256, 1 << (n - 1).bit_length()) if n else 256
+                    cells = np.bincount((found & np.uint64(width - 1)).astype(np.int64), minlength=width)
+                    sketch = np.packbits(cells.astype(np.uint8) & 1)
+                    bits = folded(sketch, 32)
                     keys = np.array([spread.sum(dtype=np.uint64), np.bitwise_xor.reduce(spread, initial=np.uint64(0)), begin])
                     rows.append((doc_id, n, *keys.view(np.int64).tolist(), sampled,
-                                 order[:max(length, sampled)].view(np.int64), *bits.view(np.int64).tolist()))
+                                 order[:max(length, sampled)].view(np.int64), *bits.view(np.int64).tolist(), sketch.tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                                  names=[c.split()[0] for c in PROFILE.split(", ")])
@@ -103,16 +110,26 @@ def profiles(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> Da
     return docs.select("doc_id", "text").mapInArrow(describe, PROFILE)
 
 
-def connected(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric boolean matrix the first row that it is connected with."""
-    out = np.full(len(linked), -1)
-    for i in range(len(linked)):
-        if out[i] < 0:
-            front = np.array([i])
-            while len(front):
-                out[front] = i
-                front = np.flatnonzero(linked[front].any(axis=0) & (out < 0))
-    return out
+def folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """A sketch shortened to ``size`` bytes, as if made with that length."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, size))
+
+
+def connected(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``n`` items the first item that it is connected with; ``near(i, rest)`` tells which of ``rest`` link with ``i``.
+
+    Items already connected are not compared with each other, so a group of near copies takes few comparisons.
+    """
+    root, rest = np.arange(n), np.arange(n)
+    while len(rest):
+        head, rest = int(rest[0]), rest[1:]
+        front = [head]
+        while front and len(rest):
+            linked = near(front.pop(), rest)
+            root[rest[linked]] = head
+            front.extend(rest[linked].tolist())
+            rest = rest[~linked]
+    return root
 
 
 def could_match(n: np.ndarray, own: np.ndarray, same: np.ndarray, known: np.ndarray, i: np.ndarray, j: np.ndarray,
@@ -166,12 +183,11 @@ def candidate_links(described: DataFrame, percent: int) -> DataFrame:
                 i = i[could_match(n, own, every, known, i, i + gap, percent)]
                 pairs.append(np.stack([ids[i], ids[i + gap]]))
             for begin, m in zip(begins[sizes > 8], sizes[sizes > 8]):
-                root = np.arange(begin, begin + m)
                 for first in range(begin, begin + m, BLOCK_SETS):
                     for second in range(first, begin + m, BLOCK_SETS):
                         part = np.concatenate([np.arange(s, min(s + BLOCK_SETS, begin + m)) for s in sorted({first, second})])
-                        linked = np.stack([could_match(n, own, every, known, np.full(len(part), i), part, percent) for i in part])
-                        root = part[connected(linked)]
+                        root = part[connected(len(part), lambda i, rest: could_match(
+                            n, own, every, known, np.full(len(rest), part[i]), part[rest], percent))]
                         pairs.append(np.stack([ids[root], ids[part]]))
             found = np.unique(np.concatenate(pairs, axis=1), axis=1)
             found = found[:, found[0] != found[1]]
@@ -180,47 +196,95 @@ def candidate_links(described: DataFrame, percent: int) -> DataFrame:
     return described.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(match, "a long, b long")
 
 
-def exact_links(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect the similar texts of each cluster, from rows (block, doc_id, text).
+def in_blocks(members: DataFrame, most_sets: int, most_shingles: int) -> DataFrame:
+    """Put rows (cluster, doc_id, n_shingles, ...) in blocks of bounded size in which any two rows of a cluster meet.
 
-    Similar means ``100 * shared >= percent * together``. Of many links among the same texts only as many
-    are returned as it takes to connect them.
+    A row of a large cluster comes back once for each of its blocks, under ``block`` instead of ``cluster``.
     """
+    sizes = members.groupBy("cluster").agg(F.greatest(
+        F.ceil(F.count("*") / most_sets), F.ceil(F.sum("n_shingles") / most_shingles)).cast("int").alias("blocks"))
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
+    return (members.join(sizes, "cluster").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("block", F.xxhash64("cluster", F.least(own, other), F.greatest(own, other)))
+            .drop("cluster", "blocks", "other"))
+
+
+def links_in_blocks(rows: DataFrame, roots: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    """Links (a, b) that connect what ``roots`` finds connected among the rows (block, doc_id, ...) of each block."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
             blocks, ids = table["block"].to_numpy(), table["doc_id"].to_numpy()
             begins = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
-            pairs = []
-            for begin, end in zip(begins, np.append(begins[1:], len(blocks))):
-                texts = table["text"].slice(begin, end - begin).combine_chunks()
-                sets = [s for _, words in word_chunks(texts) for s in shingle_sets(words, size)]
-                root = connected(similar(sets, percent))
-                pairs.append(np.stack([ids[begin:end][root], ids[begin:end]]))
+            pairs = [np.stack([ids[begin:end][roots(table.slice(begin, end - begin))], ids[begin:end]])
+                     for begin, end in zip(begins, np.append(begins[1:], len(blocks)))]
             found = np.concatenate(pairs, axis=1)
             found = found[:, found[0] != found[1]]
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], schema=EDGES)
 
     # Little data but much work: AQE would put it into few tasks if the number were left to it.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return members.repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
+
+
+def sketch_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) among rows (cluster, doc_id, n_shingles, sketch) that connect all sets which may be similar.
+
+    Sizes fall into bands so wide that similar sets are in the same or in neighbouring bands. Each band is
+    compared with itself and the next.
+    """
+    def roots(table: pa.Table) -> np.ndarray:
+        n, upper = table["n_shingles"].to_numpy(), table["upper"].to_numpy()
+        sketches = [np.frombuffer(s.as_buffer(), dtype=np.uint8) for s in table["sketch"]]
+        size = min(map(len, sketches))
+        bits = np.stack([folded(s, size) for s in sketches]).view(np.uint64)
+
+        def near(i: int, rest: np.ndarray) -> np.ndarray:
+            may = (100 * np.minimum(n[i], n[rest]) >= percent * np.maximum(n[i], n[rest])) & ~(upper[i] & upper[rest])
+            left = np.flatnonzero(may)
+            apart = np.bitwise_count(bits[rest[left]] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            may[left] = apart * (100 + percent) <= (n[i] + n[rest[left]]) * (100 - percent)
+            return may
+
+        return connected(len(n), near)
+
+    # Slightly wider than the ratio asked for, so that rounding cannot put similar sizes two bands apart.
+    band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 0.001))
+    banded = members.withColumn("upper", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "cluster", F.xxhash64("cluster", band - F.col("upper").cast("int")))
+    return links_in_blocks(in_blocks(banded, SKETCH_SETS, SKETCH_SHINGLES), roots)
+
+
+def exact_links(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar texts of each block, from rows (block, doc_id, text).
+
+    Similar means ``100 * shared >= percent * together``. Of many links among the same texts only as many
+    are returned as it takes to connect them.
+    """
+    def roots(table: pa.Table) -> np.ndarray:
+        return similar([s for _, words in word_chunks(table["text"].combine_chunks()) for s in shingle_sets(words, size)], percent)
+
+    return links_in_blocks(texts, roots)
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which pairs of sets are similar, as a symmetric matrix."""
+    """For each set the first set that it is connected with by similar sets; empty sets link with nothing."""
     n = np.array([len(s) for s in sets])
-    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    kept = counts > 1
-    row, column = np.repeat(np.arange(len(sets)), n)[kept[column]], (np.cumsum(kept) - 1)[column[kept[column]]]
-    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = max(256, 4_000_000 // len(sets))
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    for first in range(0, int(kept.sum()), width):
-        part = slice(*np.searchsorted(column, [first, first + width]))
-        holds = np.zeros((len(sets), width), dtype=np.float32)
-        holds[row[part], column[part] - first] = 1
-        shared += holds @ holds.T
-    return (100 + percent) * shared.astype(np.int64) >= percent * (n[:, None] + n)
+    every, column = np.unique(np.concatenate(sets), return_inverse=True)
+    columns = np.split(column, np.cumsum(n)[:-1])
+    held = np.zeros(len(every), dtype=bool)
+
+    def near(i: int, rest: np.ndarray) -> np.ndarray:
+        may = (n[rest] > 0) & (100 * np.minimum(n[i], n[rest]) >= percent * np.maximum(n[i], n[rest]))
+        left = rest[may]
+        if len(left):
+            held[columns[i]] = True
+            begins = np.cumsum(n[left]) - n[left]
+            shared = np.add.reduceat(held[np.concatenate([columns[j] for j in left])], begins, dtype=np.int64)
+            held[columns[i]] = False
+            may[may] = (100 + percent) * shared >= percent * (n[i] + n[left])
+        return may
+
+    return connected(len(sets), near)
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -253,15 +317,12 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     clusters = components(candidate_links(described, percent))
     placed = groups.select("n_shingles", "prefix_key", "group_id", "members").join(
         clusters, F.col("group_id") == F.col("node"), "left").where("members > 1 or component is not null")
-    members = stored(live.select("n_shingles", "prefix_key", "set_id").join(placed, ["n_shingles", "prefix_key"])
-                     .select("set_id", "n_shingles", F.coalesce("component", "group_id").alias("cluster")), "members")
-    blocks = members.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own, other = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"), F.col("other")
-    blocked = (members.join(blocks, "cluster").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select(F.col("set_id").alias("doc_id"),
-                       F.xxhash64("cluster", F.least(own, other), F.greatest(own, other)).alias("block")))
-    links = exact_links(docs.select("doc_id", "text").join(blocked, "doc_id").select("block", "doc_id", "text"),
+    members = live.select("n_shingles", "prefix_key", "set_id").join(placed, ["n_shingles", "prefix_key"]).select(
+        F.col("set_id").alias("doc_id"), F.coalesce("component", "group_id").alias("cluster")).distinct()
+    sketched = stored(found.select("doc_id", "n_shingles", "sketch").where("n_shingles > 0").join(members, "doc_id"), "members")
+    tied = components(sketch_links(sketched, percent)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    blocks = in_blocks(sketched.select("doc_id", "n_shingles").distinct().join(tied, "doc_id"), BLOCK_SETS, BLOCK_SHINGLES)
+    links = exact_links(docs.select("doc_id", "text").join(blocks.select("doc_id", "block").distinct(), "doc_id"),
                         shingle_words, percent)
 
     linked = sets.select(*key, "set_id").join(components(links), F.col("set_id") == F.col("node"), "left")
