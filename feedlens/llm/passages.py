@@ -1,7 +1,8 @@
 """Substring de-duplication by sliding spans of sentences.
 
-Every run of several consecutive sentences is hashed and matched over the whole corpus. Of each repeated
-run the first stays, by document id and place; sentences under any later one are removed.
+Runs of consecutive sentences, as many as it takes to reach a number of words, are hashed and matched over
+the whole corpus. Of each repeated run the first stays, by document id and place; sentences under any later
+one are removed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import stored
-from feedlens.llm.words import SequenceHashes, Words, word_chunks
+from feedlens.llm.words import SequenceHashes, Words, mixed, word_chunks
 from feedlens.session import ship_package
 
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
@@ -37,9 +38,28 @@ def sentences(words: Words) -> np.ndarray:
     return np.flatnonzero(opens[:n] | long)
 
 
+def runs(opens: np.ndarray, text_of: np.ndarray, span_sentences: int, min_words: int) -> tuple[np.ndarray, ...]:
+    """First sentence and end (exclusive) of the runs to compare, and which of them are compared as whole texts.
+
+    From each sentence on, and up to each sentence, the shortest run within its text that has both
+    ``span_sentences`` sentences and ``min_words`` words. Together they cover every sentence of any longer
+    passage. A text too short for a run is one as a whole.
+    """
+    at = np.arange(len(text_of))
+    begin, end = np.searchsorted(text_of, text_of), np.searchsorted(text_of, text_of, side="right")
+    to = np.maximum(at + span_sentences, np.searchsorted(opens, opens[:-1] + min_words))
+    since = np.minimum(at + 1 - span_sentences, np.searchsorted(opens, opens[1:] - min_words, side="right") - 1)
+    onward, back = to <= end, since >= begin
+    back[back] = to[since[back]] != at[back] + 1
+    whole = (at == begin) & ~onward
+    first = np.concatenate([at[onward], since[back], at[whole]])
+    return first, np.concatenate([to[onward], at[back] + 1, end[whole]]), np.arange(len(first)) >= len(first) - whole.sum()
+
+
 def spans(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:
-    """Hash of every run of ``span_sentences`` sentences with ``min_words`` or more: span, doc_id, version, sentence."""
-    schema = pa.schema([("span", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int32()), ("sentence", pa.int32())])
+    """Hash of each of the ``runs`` of every text: span, doc_id, version, sentence, until (exclusive)."""
+    schema = pa.schema([("span", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int32()), ("sentence", pa.int32()),
+                        ("until", pa.int32())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,36 +67,35 @@ def spans(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:
             for run, words in word_chunks(batch["text"]):
                 opens = np.append(sentences(words), len(words.start))
                 text_of = np.searchsorted(words.first, opens[:-1], side="right") - 1
-                first = np.arange(len(opens) - span_sentences)
-                last = first + span_sentences
-                first = first[(text_of[first] == text_of[last - 1]) & (opens[last] - opens[first] >= min_words)]
-                hashes = SequenceHashes(words.hashes(words.start, words.end)).runs(opens[first], opens[first + span_sentences])
+                first, last, whole = runs(opens, text_of, span_sentences, min_words)
+                hashes = SequenceHashes(words.hashes(words.start, words.end)).runs(opens[first], opens[last])
+                hashes = np.where(whole, mixed(~hashes), hashes)
                 owner = text_of[first]
-                place = first - np.searchsorted(text_of, owner)
+                begin = np.searchsorted(text_of, owner)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ids[run][owner], pa.int64()),
-                     pa.array(versions[run][owner]), pa.array(place.astype(np.int32))], schema=schema)
+                    [pa.array(hashes.view(np.int64)), pa.array(ids[run][owner], pa.int64()), pa.array(versions[run][owner]),
+                     pa.array((first - begin).astype(np.int32)), pa.array((last - begin).astype(np.int32))], schema=schema)
 
     return docs.select("doc_id", F.hash("text").alias("version"), "text").mapInArrow(
-        find, "span long, doc_id long, version int, sentence int")
+        find, "span long, doc_id long, version int, sentence int, until int")
 
 
 def drop_repeated_spans(docs: DataFrame, span_sentences: int = 2, min_words: int = 12) -> DataFrame:
     """``docs`` with repeated passages removed from ``text``; adds ``removed``, the number of sentences taken out.
 
     Words are compared without regard to the case of A-Z and to blanks. What stays of a text is unchanged,
-    down to its blanks; a copy of an earlier text becomes empty. Null text stays null, repeated rows (equal
+    down to its blanks; a copy of an earlier text becomes empty, however short it is. Null text stays null, repeated rows (equal
     id and text) are cleaned alike, and a column named ``removed`` is replaced.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("removed")
-    found = stored(spans(docs, span_sentences, min_words), "spans")
+    every = stored(spans(docs, span_sentences, min_words), "spans")
     place = F.struct("doc_id", "version", "sentence")
-    firsts = stored(found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    firsts = stored(every.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                     .where(F.col("first") != F.col("last")).select("span", "first"), "repeated-spans")
-    covered = (found.join(firsts, "span").where(place != F.col("first"))
+    covered = (every.join(firsts, "span").where(place != F.col("first"))
                .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
-               .agg(F.collect_set("sentence").alias("_starts")))
+               .agg(F.collect_set(F.struct("sentence", "until")).alias("_runs")))
     marked = (docs.withColumn("_hash", F.hash("text"))
               .join(covered, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_hash") == F.col("_version")), "left"))
     at = docs.columns.index("text")
@@ -84,14 +103,14 @@ def drop_repeated_spans(docs: DataFrame, span_sentences: int = 2, min_words: int
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts = batch.column(batch.num_columns - 1)
+            found = batch.column(batch.num_columns - 1)
             texts, removed = batch.column(at).to_pylist(), np.zeros(batch.num_rows, dtype=np.int32)
-            for i in np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False)):
+            for i in np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False)):
                 (_, words), = word_chunks(batch.column(at).slice(i, 1))
                 opens = sentences(words)
                 cut = np.zeros(len(opens), dtype=bool)
-                for start in starts[i].as_py():
-                    cut[start:start + span_sentences] = True
+                for r in found[i].as_py():
+                    cut[r["sentence"]:r["until"]] = True
                 data = texts[i].encode()
                 edges = np.append(words.start[opens], len(data))
                 texts[i] = (data[:edges[0]] + b"".join(data[edges[k]:edges[k + 1]] for k in np.flatnonzero(~cut))).decode()
@@ -100,4 +119,4 @@ def drop_repeated_spans(docs: DataFrame, span_sentences: int = 2, min_words: int
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=out.names)
 
-    return marked.select(*docs.columns, "_starts").mapInArrow(clean, out)
+    return marked.select(*docs.columns, "_runs").mapInArrow(clean, out)

@@ -68,3 +68,12 @@ def test_long_sentence_counts_as_several(spark, documents):
     sentence = " ".join(f"word{i}" for i in range(60))
     got = {r.doc_id: r.text for r in drop_repeated_spans(documents({1: sentence, 2: f"{sentence}\nNew."})).collect()}
     assert got == {1: sentence, 2: "New."}
+
+
+def test_passage_of_short_lines_and_short_copies(spark, documents):
+    lines = "\n".join(f"item {i} sold" for i in range(9))
+    rows = {1: f"First list here.\n{lines}", 2: f"Another.\n{lines}\nThe end.", 3: lines, 4: "Thank you.", 5: "thank  YOU.",
+            6: "Thank you. Bye.", 7: "A long sentence of more than a dozen words comes first in this text. Then two.\nOne.",
+            8: "A long sentence of more than a dozen words comes first in this text. Then two.\nOne."}
+    got = {r.doc_id: (r.text, r.removed) for r in drop_repeated_spans(documents(rows)).collect()}
+    assert got == {**{i: (rows[i], 0) for i in (1, 4, 6, 7)}, 2: ("Another.\nThe end.", 9), 3: ("", 9), 5: ("", 1), 8: ("", 3)}
