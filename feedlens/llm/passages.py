@@ -19,13 +19,16 @@ from feedlens.llm.words import SequenceHashes, Words, mixed, word_chunks
 from feedlens.session import ship_package
 
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
-LONG_SENTENCE = 25
+#: Long sentences are cut at one of every ``CUT_WINDOW`` words, but not within ``CUT_MARGIN`` words of their ends.
+CUT_WINDOW, CUT_MARGIN = 8, 9
 
 
 def sentences(words: Words) -> np.ndarray:
     """First word of each sentence; texts, ``.!?`` at a word's end and line ends separate them.
 
-    A sentence of more than ``LONG_SENTENCE`` words counts as several, cut every so many words.
+    A sentence of 25 words or more counts as several. It is cut before the word with the smallest hash of
+    each window of words, the last such on a tie. So the words around a place alone decide whether it is
+    cut, and equal passages are cut alike wherever in a sentence they start.
     """
     n = len(words.start)
     opens = np.zeros(n + 1, dtype=bool)
@@ -33,9 +36,14 @@ def sentences(words: Words) -> np.ndarray:
     opens[1:] |= SENTENCE_ENDS[words.data[words.end - 1]]
     lines = np.cumsum(words.data == ord("\n"))
     opens[1:n] |= lines[words.start[1:]] > lines[words.start[:-1]]
-    at = np.arange(n)
-    long = (at - np.maximum.accumulate(np.where(opens[:n], at, 0))) % LONG_SENTENCE == 0
-    return np.flatnonzero(opens[:n] | long)
+    first = np.flatnonzero(opens[:n])
+    windows = np.maximum(np.diff(np.append(first, n)) - 2 * CUT_MARGIN - CUT_WINDOW + 2, 0)
+    at = np.repeat(first + CUT_MARGIN - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+    hashes, least = words.hashes(words.start, words.end), at
+    for step in range(1, CUT_WINDOW):
+        least = np.where(hashes[at + step] <= hashes[least], at + step, least)
+    opens[least] = True
+    return np.flatnonzero(opens[:n])
 
 
 def runs(opens: np.ndarray, text_of: np.ndarray, span_sentences: int, min_words: int) -> tuple[np.ndarray, ...]:

@@ -77,3 +77,11 @@ def test_passage_of_short_lines_and_short_copies(spark, documents):
             8: "A long sentence of more than a dozen words comes first in this text. Then two.\nOne."}
     got = {r.doc_id: (r.text, r.removed) for r in drop_repeated_spans(documents(rows)).collect()}
     assert got == {**{i: (rows[i], 0) for i in (1, 4, 6, 7)}, 2: ("Another.\nThe end.", 9), 3: ("", 9), 5: ("", 1), 8: ("", 3)}
+
+
+def test_passage_inside_long_sentences_is_found_behind_any_words(spark, documents):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = {i: " ".join([*(f"lead{i}x{j}" for j in range(i)), passage, f"tail{i}"]) for i in range(1, 27)}
+    got = {r.doc_id: r.text for r in drop_repeated_spans(documents(rows)).collect()}
+    assert got[1] == rows[1]
+    assert all(text.count("word") < 30 and f"lead{i}x0 " in text and f"tail{i}" in text for i, text in got.items() if i > 1)
