@@ -21,8 +21,14 @@ from feedlens.llm.similar import similar_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents without a recognisable language: no text, or not a letter in it."""
-    return identify(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Leave out documents without a recognisable language: no text, or not a letter in it.
+
+    If no document has a language label to learn from, every text with a letter stays.
+    """
+    model = train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

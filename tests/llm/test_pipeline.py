@@ -1,6 +1,6 @@
 import os
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_known_languages, run
 
 
 def test_pipeline_packs_kept_documents(spark, data_root):
@@ -9,3 +9,8 @@ def test_pipeline_packs_kept_documents(spark, data_root):
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     known = {r.doc_id for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id").collect()}
     assert len(STAGES) == 5 and ids and ids <= known
+
+
+def test_unlabelled_texts_with_a_letter_stay(spark, documents):
+    docs = documents({1: "Some words.", 2: "42 ... !", 3: None, 4: "ü"}, lang=None)
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [1, 4]
