@@ -50,16 +50,16 @@ def fixed_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Colum
     return rule, verdict
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_pages: int, min_confidence: float,
-               min_lift: float = 1.5) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_pages: int, min_confidence: float, min_lift: float = 1.5) -> DataFrame:
     """Token combinations (tokens, confidence) that foretell ``unwanted`` in rows of (tokens, unwanted).
 
-    Combinations in fewer than ``min_support`` of the rows or ``min_pages`` rows or right in less than ``min_confidence`` of
-    their own are pruned, as are those that hit hardly more often than any page would (``min_lift``), and so is a combination that holds all tokens of another at least as sure.
+    Combinations in fewer than ``min_pages`` unwanted rows, however many rows there are, or right in less than
+    ``min_confidence`` of their own are pruned, as are those that hit hardly more often than any page would (``min_lift``), and so is a combination that holds all tokens of another at least as sure.
     """
     baskets = labelled.select(F.when(F.col("unwanted"), F.array_append("tokens", F.lit(UNWANTED)))
                               .otherwise(F.col("tokens")).alias("items"))
-    support = min(1.0, max(min_support, min_pages / max(1, baskets.count())))
+    # Half a page less: the product with the count is rounded up to whole pages again.
+    support = min(1.0, (min_pages - 0.5) / max(1, baskets.count()))
     model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = stored(model.associationRules.where((F.col("consequent") == F.array(F.lit(UNWANTED))) & (F.col("lift") >= min_lift))
                    .select(F.array_sort("antecedent").alias("tokens"), "confidence"), "url-rules")
@@ -71,8 +71,8 @@ def mine_rules(labelled: DataFrame, min_support: float, min_pages: int, min_conf
     return rules.join(implied, "tokens", "left_anti")
 
 
-def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], min_support: float = 0.001,
-               min_pages: int = 20, min_confidence: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], min_pages: int = 20,
+               min_confidence: float = 0.5) -> DataFrame:
     """Judge pages (page_id, url) by ``rules``, else by what labels (page_id, unwanted) teach.
 
     Returns page_id, host, path, rule and verdict (``allow`` or ``block``). Every labelled page is mined;
@@ -84,7 +84,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], min_s
     parsed = stored(parsed.select("page_id", "host", "path", url_tokens(F.col("url"), F.col("host"), F.col("path"))
                                   .alias("tokens")), "urls")
     labelled = parsed.join(labels.where(F.col("unwanted").isNotNull()), "page_id").select("tokens", "unwanted")
-    mined = mine_rules(labelled, min_support, min_pages, min_confidence)
+    mined = mine_rules(labelled, min_pages, min_confidence)
 
     index = mined.select(F.col("tokens")[0].alias("_token"), F.col("tokens").alias("_needs"))
     hits = (parsed.select("page_id", "tokens", F.explode("tokens").alias("_token")).join(index, "_token")

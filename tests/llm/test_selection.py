@@ -134,3 +134,11 @@ def test_language_of_held_out_texts(spark, documents):
     assert {i: p for i, (p, _) in got.items()} == {0: "xx", 1: "yy", 2: "und", 3: "und", 4: "und", 5: "yy"}
     assert 0.6 < got[5][1] < 0.85 and got[2][1] == 0
     assert {r.lang_pred for r in identify(documents(texts), train(learnt.where("false"))).collect()} == {"und"}
+
+
+def test_url_rule_needs_the_same_pages_in_a_large_corpus(spark):
+    host = F.when(F.col("id") < 25, "spam").otherwise("fine")
+    pages = spark.range(30000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://"), host, F.lit(".example.net/p")).alias("url"))
+    labels = spark.range(30000).select(F.col("id").alias("page_id"), (F.col("id") < 25).alias("unwanted"))
+    blocked = judge_urls(pages, labels, {}).where("verdict = 'block'").collect()
+    assert sorted(r.page_id for r in blocked) == list(range(25))
