@@ -54,17 +54,28 @@ def count_features(corpus: DataFrame, tokens_col: str, vocabulary: list[str], ou
 
 def fit_lda(features: DataFrame, k: int, max_iter: int = 10, seed: int = 42, learning_decay: float = 0.5,
             features_col: str = "features"):
-    """Fit a k-topic LDA with fixed symmetric priors 1/k on every row (no subsampling).
+    """Fit a k-topic LDA with fixed symmetric priors 1/k; each pass takes every row exactly once.
 
     ``learning_decay`` 0.5 gives online variational Bayes; a decay near 0 makes every step size
     about 1, i.e. batch variational updates over the full corpus each iteration.
+
+    ``LDA.fit`` draws the rows of a pass with replacement even at a rate of 1 and has no parameter for
+    it, so the steps of ``fit`` are taken here with an optimizer that draws without replacement.
     """
-    from pyspark.ml.clustering import LDA
+    from pyspark.ml.clustering import LDA, LocalLDAModel
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", learningOffset=1.0,
               learningDecay=learning_decay, subsamplingRate=1.0, docConcentration=[1.0 / k] * k,
               topicConcentration=1.0 / k, optimizeDocConcentration=False, featuresCol=features_col,
               topicDistributionCol="_mixture_vec")
-    return lda.fit(features)
+    lda._transfer_params_to_java()
+    estimator, jvm = lda._java_obj, features.sparkSession._jvm
+    rows = getattr(getattr(jvm.org.apache.spark.ml.clustering, "LDA$"), "MODULE$").getOldDataset(features._jdf, features_col)
+    optimizer = estimator.getOldOptimizer().setSampleWithReplacement(False)
+    fitted = (jvm.org.apache.spark.mllib.clustering.LDA().setK(k).setMaxIterations(max_iter).setSeed(seed)
+              .setDocConcentration(1.0 / k).setTopicConcentration(1.0 / k).setOptimizer(optimizer).run(rows))
+    model = jvm.org.apache.spark.ml.clustering.LocalLDAModel(lda.uid, fitted.vocabSize(), fitted,
+                                                             features.sparkSession._jsparkSession)
+    return LocalLDAModel(estimator.copyValues(model, estimator.extractParamMap()))
 
 
 def topic_mixtures(model, features: DataFrame, k: int, out: str = "mixture",

@@ -127,3 +127,12 @@ def test_reduce_embeddings_matches_numpy(spark, sf0001):
     want = e @ w
     for i, r in enumerate(rows):
         assert np.allclose(got[r.post_id], want[i], rtol=1e-4, atol=1e-5)
+
+
+def test_each_topic_pass_counts_every_post_once(spark):
+    from feedlens.operators.topics import count_features, fit_lda
+    words = [f"w{i}" for i in range(40)]
+    corpus = spark.createDataFrame([(i, [words[i % 40]] * (1 + i % 3)) for i in range(400)], "post_id long, tokens array<string>")
+    model = fit_lda(count_features(corpus, "tokens", words), 2, max_iter=1, learning_decay=1e-9)
+    counts = np.bincount([i % 40 for i in range(400)], [1 + i % 3 for i in range(400)])
+    assert np.allclose(model.topicsMatrix().toArray().sum(axis=1), counts + 1.0, rtol=1e-6)
