@@ -99,8 +99,8 @@ def drop_repeated_spans(docs: DataFrame, span_sentences: int = 2, min_words: int
     docs = docs.drop("removed")
     every = stored(spans(docs, span_sentences, min_words), "spans")
     place = F.struct("doc_id", "version", "sentence")
-    firsts = stored(every.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                    .where(F.col("first") != F.col("last")).select("span", "first"), "repeated-spans")
+    firsts = stored(every.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").select("span", "first"), "repeated-spans")
     covered = (every.join(firsts, "span").where(place != F.col("first"))
                .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
                .agg(F.collect_set(F.struct("sentence", "until")).alias("_runs")))
