@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.common import documents_of
@@ -13,6 +13,8 @@ from feedlens.llm.mixing import mix_sources, word_count
 from feedlens.llm.neighbours import nearest
 from feedlens.llm.packing import pack_documents
 from feedlens.llm.passages import drop_repeated_spans
+from feedlens.llm.phrases import frequent_phrases
+from feedlens.llm.secrets import RULES, secret_spans
 from feedlens.llm.sharding import assign_shards
 from feedlens.llm.similar import similar_documents
 from feedlens.llm.urls import judge_urls
@@ -86,3 +88,22 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, grouped: doc_id, n_shingles, component_id."""
     return similar_documents(documents_of(spark, data_dir), shingle_words=3, percent=90)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: how many of each known shape, a digest of these, and all spans as kind:start:end."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = documents_of(spark, data_dir).select("doc_id", secret_spans(F.col("text")).alias("spans"))
+    known = F.filter("spans", lambda s: s["rank"] < len(RULES))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(r.kind) for r in RULES], F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words of each language that belong together most."""
+    return frequent_phrases(documents_of(spark, data_dir))
