@@ -24,12 +24,14 @@ from feedlens.session import ship_package
 
 #: Bytes that end a piece of text: . , ; : ! ? line feed, vertical tab, form feed, carriage return.
 ENDS = np.isin(np.arange(256), [*b".,;:!?\n\v\f\r"])
-BLANKED = np.where(ENDS, 0x20, np.arange(256)).astype(np.uint8)
+BLANKED = bytes(np.where(ENDS, 0x20, np.arange(256)).astype(np.uint8))
 UNKNOWN = "und"
 #: Places of a window behind the end of its piece, and words left out because no frequent phrase has them there.
 PAD, OTHER = 0, 1
-BLOCKS = pa.schema([("part", pa.int64()), ("codes", pa.binary()), ("places", pa.binary()), ("counts", pa.binary())])
-BLOCK_COLUMNS = "part long, codes binary, places binary, counts binary"
+#: About as many words are counted at once in a task.
+AT_ONCE = 1_000_000
+BLOCKS = pa.schema([("part", pa.int64()), ("words", pa.int64()), ("rows", pa.int64()), ("codes", pa.binary()), ("places", pa.binary()), ("counts", pa.binary())])
+BLOCK_COLUMNS = "part long, words long, rows long, codes binary, places binary, counts binary"
 VOCABULARY = pa.schema([("lang", pa.string()), ("code", pa.int64()), ("word", pa.string()), ("n", pa.int64())])
 
 
@@ -46,13 +48,13 @@ def coded_words(batch: pa.RecordBatch) -> Iterator[tuple[Words, np.ndarray, np.n
         return
     raw = np.frombuffer(texts.buffers()[2], dtype=np.uint8)
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:]
-    pieces = np.cumsum(ENDS[raw])
-    blanked = pa.Array.from_buffers(texts.type, len(texts), [None, texts.buffers()[1], pa.py_buffer(BLANKED[raw])],
+    blanked = pa.Array.from_buffers(texts.type, len(texts), [None, texts.buffers()[1], pa.py_buffer(raw.tobytes().translate(BLANKED))],
                                     offset=texts.offset)
     for rows, words in word_chunks(blanked):
         text = np.repeat(np.arange(rows.start, rows.stop), np.diff(words.first))
         codes = mixed(words.hashes(words.start, words.end) + salts[text])
-        yield words, pieces[words.start + offsets[rows.start]], text, np.maximum(codes, 2).view(np.int64)
+        piece = np.cumsum(ENDS[raw[offsets[rows.start]:offsets[rows.stop]]], dtype=np.int32)[words.start]
+        yield words, piece, text, np.maximum(codes, 2).view(np.int64)
 
 
 @dataclass
@@ -104,15 +106,17 @@ class Windows:
         part = (part % np.uint64(parts)).astype(np.uint16 if parts < 2**16 else np.int64)
         order = np.argsort(part, kind="stable")
         first = starts(part[order])
-        blocks, new_place = [], np.zeros(len(self.codes), dtype="<u4")
+        words, blocks, new_place = [], [], np.zeros(len(self.codes), dtype="<u4")
         for rows in np.split(order, first[1:]) if len(first) else []:
             places, used = self.places[rows], np.zeros(len(self.codes), dtype=bool)
             used[places] = True
             new_place[used] = np.arange(np.count_nonzero(used))
-            blocks.append((self.codes[used].tobytes(), new_place[places].tobytes(), self.n[rows].tobytes()))
+            blocks.append([pa.compress(column_bytes(x), "zstd", asbytes=True) for x in (self.codes[used], new_place[places], self.n[rows])])
+            words.append(np.count_nonzero(used))
         columns = zip(*blocks) if blocks else ([], [], [])
-        return pa.RecordBatch.from_arrays([pa.array(part[order[first]], pa.int64()), *(pa.array(c, pa.binary()) for c in columns)],
-                                          schema=BLOCKS)
+        return pa.RecordBatch.from_arrays([pa.array(part[order[first]], pa.int64()), pa.array(words, pa.int64()),
+                                           pa.array(np.diff(np.r_[first, len(order)]), pa.int64()),
+                                           *(pa.array(c, pa.binary()) for c in columns)], schema=BLOCKS)
 
 
 def starts(*columns: np.ndarray) -> np.ndarray:
@@ -123,9 +127,9 @@ def starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def windows_of(words: list[tuple], size: int) -> Windows:
-    """A window for each word: itself and the words after it in its piece, padded to ``size``."""
-    piece, text = (np.concatenate([w[i] for w in words]) for i in (1, 2))
-    found = [np.unique(w[3], return_inverse=True) for w in words]
+    """A window for each word (piece, text, code): itself and the words after it in its piece, padded to ``size``."""
+    piece, text = (np.concatenate([w[i] for w in words]) for i in (0, 1))
+    found = [np.unique(w[2], return_inverse=True) for w in words]
     codes = np.unique(np.concatenate([[PAD, OTHER], *(f[0] for f in found)]))
     at = np.concatenate([np.searchsorted(codes, f[0]).astype(np.int32)[f[1]] for f in found])
     places = np.full((len(at), size), np.searchsorted(codes, PAD), dtype=np.int32)
@@ -136,14 +140,25 @@ def windows_of(words: list[tuple], size: int) -> Windows:
     return Windows(codes, places, np.ones(len(at), dtype=np.int64))
 
 
+def column_bytes(numbers: np.ndarray) -> bytes:
+    """Numbers column by column, first all their lowest bytes, then all the next, which compresses well."""
+    columns = np.ascontiguousarray(numbers.T).reshape(-1)
+    return columns.view(np.uint8).reshape(-1, columns.itemsize).T.tobytes()
+
+
 def unpacked(blocks: pa.Table, size: int) -> Windows:
     """The windows of all blocks of a part."""
-    codes = [np.frombuffer(c, dtype=np.int64) for c in blocks["codes"].to_pylist()]
+    def read(name: str, dtype: str, columns: int = 1) -> Iterator[np.ndarray]:
+        dtype = np.dtype(dtype)
+        for n, data in zip(blocks["words" if name == "codes" else "rows"].to_pylist(), blocks[name]):
+            data = pa.decompress(data.as_buffer(), n * columns * dtype.itemsize, "zstd")
+            numbers = np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(dtype.itemsize, -1).T).view(dtype)
+            yield numbers.reshape(columns, n).T if columns > 1 else numbers.reshape(n)
+
+    codes = list(read("codes", "i8"))
     every = np.unique(np.concatenate([[PAD, OTHER], *codes]))
-    places = [np.searchsorted(every, c).astype(np.int32)[np.frombuffer(p, dtype="<u4")]
-              for c, p in zip(codes, blocks["places"].to_pylist())]
-    n = [np.frombuffer(c, dtype=np.int64) for c in blocks["counts"].to_pylist()]
-    return Windows(every, np.concatenate(places).reshape(-1, size), np.concatenate(n))
+    places = [np.searchsorted(every, c).astype(np.int32)[p] for c, p in zip(codes, read("places", "<u4", size))]
+    return Windows(every, np.concatenate(places), np.concatenate(list(read("counts", "i8"))))
 
 
 def counted_windows(docs: DataFrame, size: int, min_count: int) -> DataFrame:
@@ -159,7 +174,12 @@ def counted_windows(docs: DataFrame, size: int, min_count: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = list(coded_words(batch))
+            words = []
+            for _, *found in coded_words(batch):
+                words.append(found)
+                if sum(len(codes) for *_, codes in words) > AT_ONCE:
+                    yield windows_of(words, size).summed().packed(size, parts)
+                    words = []
             if words:
                 yield windows_of(words, size).summed().packed(size, parts)
 
