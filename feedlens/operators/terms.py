@@ -38,17 +38,15 @@ def topic_dictionary(corpus: DataFrame, tokens_col: str = "tokens", no_below: in
     return kept
 
 
-def term_counts(corpus: DataFrame, tokens_col: str, key: str = "post_id") -> DataFrame:
-    """(key, term, count) of every token occurrence."""
-    return (corpus.select(key, F.explode(F.col(tokens_col)).alias("term"))
-            .groupBy(key, "term").agg(F.count(F.lit(1)).alias("count")))
-
-
 def bag_of_words(corpus: DataFrame, vocabulary: DataFrame, tokens_col: str = "tokens",
                  key: str = "post_id") -> DataFrame:
-    """(key, term, count) for vocabulary terms only; a post without vocabulary terms has no rows."""
+    """(key, term, count) for vocabulary terms only; a post without vocabulary terms has no rows.
+
+    Other terms are left out before the counting, so they aren't shuffled while the vocabulary can be broadcast.
+    """
     vocab = bounded_broadcast(vocabulary.select("term"), MAX_BROADCAST_TERMS)
-    return term_counts(corpus, tokens_col, key).join(vocab, "term").select(key, "term", "count")
+    return (corpus.select(key, F.explode(F.col(tokens_col)).alias("term")).join(vocab, "term")
+            .groupBy(key, "term").agg(F.count(F.lit(1)).alias("count")))
 
 
 def count_vectorizer_vocabulary(corpus: DataFrame, tokens_col: str = "tokens", min_df: int = 5,

@@ -1,4 +1,4 @@
-"""Topic mixtures: dominant topic, per-topic examples, keywords and the topic summary."""
+"""Topic mixtures: dominant topic, per-topic examples, the topic summary and coherence."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.sources.posts import top_per_group
@@ -43,65 +43,6 @@ def topic_examples(df: DataFrame, n: int = 5, topic_col: str = "dominant_topic",
                          F.col(text_col).alias("text"))
 
 
-# ---------------------------------------------------------------- topic models (Spark ML LDA)
-
-def count_features(corpus: DataFrame, tokens_col: str, vocabulary: list[str], out: str = "features") -> DataFrame:
-    """Add a sparse count vector over ``vocabulary`` (JVM-side; tokens outside it are ignored)."""
-    from pyspark.ml.feature import CountVectorizerModel
-    model = CountVectorizerModel.from_vocabulary(vocabulary, inputCol=tokens_col, outputCol=out)
-    return model.transform(corpus)
-
-
-def fit_lda(features: DataFrame, k: int, max_iter: int = 10, seed: int = 42, learning_decay: float = 0.5,
-            features_col: str = "features"):
-    """Fit a k-topic LDA with fixed symmetric priors 1/k; each pass takes every row exactly once.
-
-    ``learning_decay`` 0.5 gives online variational Bayes; a decay near 0 makes every step size
-    about 1, i.e. batch variational updates over the full corpus each iteration.
-
-    ``LDA.fit`` draws the rows of a pass with replacement even at a rate of 1 and has no parameter for
-    it, so the steps of ``fit`` are taken here with an optimizer that draws without replacement.
-    """
-    from pyspark.ml.clustering import LDA, LocalLDAModel
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", learningOffset=1.0,
-              learningDecay=learning_decay, subsamplingRate=1.0, docConcentration=[1.0 / k] * k,
-              topicConcentration=1.0 / k, optimizeDocConcentration=False, featuresCol=features_col,
-              topicDistributionCol="_mixture_vec")
-    lda._transfer_params_to_java()
-    estimator, jvm = lda._java_obj, features.sparkSession._jvm
-    rows = getattr(getattr(jvm.org.apache.spark.ml.clustering, "LDA$"), "MODULE$").getOldDataset(features._jdf, features_col)
-    optimizer = estimator.getOldOptimizer().setSampleWithReplacement(False)
-    fitted = (jvm.org.apache.spark.mllib.clustering.LDA().setK(k).setMaxIterations(max_iter).setSeed(seed)
-              .setDocConcentration(1.0 / k).setTopicConcentration(1.0 / k).setOptimizer(optimizer).run(rows))
-    model = jvm.org.apache.spark.ml.clustering.LocalLDAModel(lda.uid, fitted.vocabSize(), fitted,
-                                                             features.sparkSession._jsparkSession)
-    return LocalLDAModel(estimator.copyValues(model, estimator.extractParamMap()))
-
-
-def topic_mixtures(model, features: DataFrame, k: int, out: str = "mixture",
-                   features_col: str = "features") -> DataFrame:
-    """Add ``out``: each row's topic shares; a row without vocabulary terms gets 1/k each."""
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(features)
-    mix = vector_to_array("_mixture_vec")
-    nnz = F.aggregate(vector_to_array(features_col), F.lit(0.0), lambda acc, x: acc + x)
-    uniform = F.array_repeat(F.lit(1.0 / k), k)
-    return scored.withColumn(out, F.when(nnz > 0, mix).otherwise(uniform)).drop("_mixture_vec")
-
-
-def topic_keywords(model, vocabulary: list[str], n: int = 12) -> DataFrame:
-    """(topic_id, rank, term, weight): the ``n`` heaviest terms of each topic, heaviest first."""
-    spark = SparkSession.getActiveSession()
-    topics = model.describeTopics(n)
-    vocab = spark.createDataFrame(list(enumerate(vocabulary)), "term_id int, term string")
-    exploded = topics.select(F.col("topic").cast("int").alias("topic_id"),
-                             F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"))
-    return (exploded.select("topic_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                            F.col("tw.termIndices").cast("int").alias("term_id"),
-                            F.col("tw.termWeights").alias("weight"))
-            .join(F.broadcast(vocab), "term_id").select("topic_id", "rank", "term", "weight"))
-
-
 def topic_summary(keywords: DataFrame, examples: DataFrame, k: int) -> DataFrame:
     """(topic_id, keywords, example_posts): one row per topic 0..k-1, empty topics included.
 

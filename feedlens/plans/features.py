@@ -12,7 +12,6 @@ import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +19,9 @@ from feedlens.functions import text as TX
 from feedlens.functions.time import parse_datetime
 from feedlens.operators import svd as S
 from feedlens.operators import terms as TM
-from feedlens.operators import topics as TP
 from feedlens.operators.features import engagement_features, text_statistics, widen
 from feedlens.operators.resolve import ensure_clean_text
+from feedlens.operators.topic_model import TopicModel, fit_topics, post_blocks, save_topic_model, topic_mixtures
 from feedlens.session import materialize
 from feedlens.sources.posts import dedupe_posts
 from feedlens.sources.tables import require_columns, require_rows
@@ -31,19 +30,25 @@ from feedlens.sources.tables import require_columns, require_rows
 def topic_block(corpus: DataFrame, tokens_col: str = "tokens", n_topics: int = 6, no_below: int = 5,
                 no_above: float = 0.5, keep_n: int = 100_000, seed: int = 42, max_iter: int = 10,
                 key: str = "post_id"):
-    """(key, topic_0..topic_{k-1}) for every corpus row, the fitted model (or None) and the vocabulary.
+    """(key, topic_0..topic_{k-1}) for every corpus row, and the fitted model.
 
     An empty vocabulary gives all-zero shares and no model.
     """
-    vocab_df = TM.topic_dictionary(corpus, tokens_col, no_below, no_above, keep_n)
-    vocab = sorted(r.term for r in vocab_df.select("term").collect())
-    if not vocab:
-        zeros = corpus.select(key, *[F.lit(0.0).alias(f"topic_{i}") for i in range(n_topics)])
-        return zeros, None, vocab
-    feats = TP.count_features(corpus.select(key, tokens_col), tokens_col, vocab).cache()
-    model = TP.fit_lda(feats, n_topics, max_iter=max_iter, seed=seed, learning_decay=0.5)
-    mix = TP.topic_mixtures(model, feats, n_topics)
-    return widen(mix.select(key, "mixture"), "mixture", "topic", n_topics, key), model, vocab
+    vocabulary = materialize(TM.topic_dictionary(corpus, tokens_col, no_below, no_above, keep_n), "vocabulary")
+    if vocabulary.isEmpty():
+        return corpus.select(key, *[F.lit(0.0).alias(f"topic_{i}") for i in range(n_topics)]), None
+    blocks = post_blocks(TM.bag_of_words(corpus, vocabulary, tokens_col, key), key)
+    model = fit_topics(blocks, vocabulary, n_topics, passes=max_iter, seed=seed, learning_decay=0.5)
+    return widen(topic_mixtures(model, blocks, corpus, key), "mixture", "topic", n_topics, key), model
+
+
+def apply_topic_model(model: TopicModel | None, corpus: DataFrame, n_topics: int = 6, tokens_col: str = "tokens",
+                      key: str = "post_id") -> DataFrame:
+    """Topic shares of new posts under a fitted model; terms that it doesn't know are ignored, no model gives zeros."""
+    if model is None:
+        return corpus.select(key, *[F.lit(0.0).alias(f"topic_{i}") for i in range(n_topics)])
+    blocks = post_blocks(TM.bag_of_words(corpus, model.weights, tokens_col, key), key)
+    return widen(topic_mixtures(model, blocks, corpus, key), "mixture", "topic", model.k, key)
 
 
 @dataclass
@@ -85,19 +90,6 @@ def lsa_block(corpus: DataFrame, terms_col: str = "terms", max_features: int = 5
     return block, model
 
 
-def save_topic_model(model, vocabulary: list[str], spark, path: str) -> None:
-    """Persist a topic model with the vocabulary that its term numbers refer to."""
-    model.write().overwrite().save(os.path.join(path, "model"))
-    spark.createDataFrame(list(enumerate(vocabulary)), "term_id int, term string") \
-        .write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
-
-
-def load_topic_model(spark, path: str):
-    """The model and vocabulary written by :func:`save_topic_model`."""
-    terms = spark.read.parquet(os.path.join(path, "vocabulary")).orderBy("term_id").collect()
-    return LocalLDAModel.load(os.path.join(path, "model")), [r.term for r in terms]
-
-
 def save_lsa_model(model: LsaModel, spark, path: str) -> None:
     """Persist vocabulary, document frequencies and components as Parquet plus a small JSON header."""
     rows = [(i, t, d, [float(x) for x in model.components[i]]) for i, (t, d) in enumerate(zip(model.vocabulary, model.df))]
@@ -177,7 +169,7 @@ def feature_job(stored: DataFrame, lexicon: DataFrame, vectorizing_stop_words, o
     base = row_features(stored).cache()
     corpus = base.select("post_id", F.col(text_col).alias("_t"))
     sent = sentiment_scores(corpus, lexicon, "_t")
-    topics, lda_model, lda_vocab = topic_block(
+    topics, lda_model = topic_block(
         corpus.select("post_id", TX.tokenize_alpha("_t").alias("tokens")), "tokens", n_topics, no_below, no_above)
     terms = corpus.select("post_id", TX.tokenize_ngrams("_t", vectorizing_stop_words).alias("terms"))
     lsa, lsa_model = lsa_block(terms, "terms", tfidf_max_features, lsa_components, use_lsa=use_lsa)
@@ -193,10 +185,10 @@ def feature_job(stored: DataFrame, lexicon: DataFrame, vectorizing_stop_words, o
             vecs = reduce_embeddings(vecs, "embedding", embed_dim, out="embedding")
         width = vecs.select(F.max(F.size("embedding"))).first()[0] or 0
         out = out.join(widen(vecs, "embedding", "embedding", width), "post_id", "left")
-    models = {"lda": lda_model, "lda_vocabulary": lda_vocab, "lsa": lsa_model}
+    models = {"lda": lda_model, "lsa": lsa_model}
     if save_models_to:
         if lda_model is not None:
-            save_topic_model(lda_model, lda_vocab, stored.sparkSession, os.path.join(save_models_to, "lda"))
+            save_topic_model(lda_model, os.path.join(save_models_to, "lda"))
         if lsa_model is not None:
             save_lsa_model(lsa_model, stored.sparkSession, os.path.join(save_models_to, "tfidf_lsa"))
     out = materialize(out, "features")

@@ -400,7 +400,7 @@ def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-topic mixture of every post (feature topic model)."""
     from feedlens.plans.features import topic_block
-    block, _model, _vocab = topic_block(_alpha_corpus(spark, data_dir), "tokens", n_topics=6)
+    block, _model = topic_block(_alpha_corpus(spark, data_dir), "tokens", n_topics=6)
     return block
 
 
@@ -500,18 +500,18 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the topic and TF-IDF/LSA models, save them, load them back and list what was stored."""
-    from feedlens.plans.features import (load_lsa_model, load_topic_model, lsa_block, save_lsa_model,
-                                         save_topic_model, topic_block)
+    from feedlens.operators.topic_model import load_topic_model, save_topic_model
+    from feedlens.plans.features import load_lsa_model, lsa_block, save_lsa_model, topic_block
     root = scratch_path(spark, "models")
     corpus = _corpus(spark, data_dir)
-    _, lda_model, vocab = topic_block(corpus.select("post_id", TX.tokenize_alpha("text").alias("tokens")), "tokens")
+    _, lda_model = topic_block(corpus.select("post_id", TX.tokenize_alpha("text").alias("tokens")), "tokens")
     stops = _stops(spark, data_dir, "vectorizing")
     _, lsa_model = lsa_block(corpus.select("post_id", TX.tokenize_ngrams("text", stops).alias("terms")), "terms")
     rows = []
     if lda_model is not None:
-        save_topic_model(lda_model, vocab, spark, f"{root}/lda")
-        loaded, terms = load_topic_model(spark, f"{root}/lda")
-        rows.append(("lda", f"{root}/lda", len(terms), int(loaded.getK())))
+        save_topic_model(lda_model, f"{root}/lda")
+        loaded = load_topic_model(spark, f"{root}/lda")
+        rows.append(("lda", f"{root}/lda", loaded.weights.count(), loaded.k))
     save_lsa_model(lsa_model, spark, f"{root}/tfidf_lsa")
     back = load_lsa_model(spark, f"{root}/tfidf_lsa")
     rows.append(("tfidf_lsa", f"{root}/tfidf_lsa", len(back.vocabulary), int(back.components.shape[1])))

@@ -6,24 +6,21 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from feedlens.functions import text as TX
 from feedlens.operators import terms as TM
 from feedlens.operators import topics as TP
+from feedlens.operators.topic_model import TopicModel, fit_topics, post_blocks, topic_keywords, topic_mixtures
+from feedlens.session import materialize
 from feedlens.sources.files import write_csv
 from feedlens.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
-# A learning decay this close to 0 makes every online step size about 1: batch variational updates.
-BATCH_DECAY = 1e-9
-
 
 @dataclass
 class ReportModel:
-    model: object
-    vocabulary: list
+    model: TopicModel
     mixtures: DataFrame
     keywords: DataFrame
     k: int
@@ -39,25 +36,17 @@ class TopicReport:
 
 def fit_report_model(posts: DataFrame, stop_words, k: int = 8, n_keywords: int = 12, min_df: int = 5,
                      max_df: float = 0.95, max_iter: int = 10, seed: int = 42, text_col: str = "text",
-                     key: str = "post_id", max_vocabulary: int = 2_000_000) -> ReportModel:
-    """Fit the report model on lower-cased words (2+ word characters, minus stop words).
+                     key: str = "post_id") -> ReportModel:
+    """Fit the report model on lower-cased words (2+ word characters, minus stop words), in batch updates.
 
-    Every term within the document-frequency bounds is kept; ``max_vocabulary`` only guards the
-    driver, which holds the k x V topic matrix, and fails clearly instead of running out of memory.
+    Every term within the document-frequency bounds is kept, whatever their number.
     """
     require_columns(posts, [text_col], "topic report input")
     corpus = posts.select(key, TX.tokenize_words(text_col, stop_words).alias("tokens")).cache()
-    vocab_df = TM.count_vectorizer_vocabulary(corpus, "tokens", min_df, max_df)
-    size = vocab_df.count()
-    if size > max_vocabulary:
-        raise ValueError(f"report vocabulary has {size} terms, above max_vocabulary={max_vocabulary}; "
-                         "the fitted topic matrix (k x V) lives on the driver, so raise min_df or the limit")
-    vocab = sorted(r.term for r in vocab_df.select("term").collect())
-    feats = TP.count_features(corpus, "tokens", vocab).cache()
-    model = TP.fit_lda(feats, k, max_iter=max_iter, seed=seed, learning_decay=BATCH_DECAY)
-    mix = TP.topic_mixtures(model, feats, k).select(key, "mixture")
-    keywords = TP.topic_keywords(model, vocab, n_keywords)
-    return ReportModel(model, vocab, mix, keywords, k)
+    vocabulary = materialize(TM.count_vectorizer_vocabulary(corpus, "tokens", min_df, max_df), "vocabulary")
+    blocks = post_blocks(TM.bag_of_words(corpus, vocabulary, "tokens", key), key)
+    model = fit_topics(blocks, vocabulary, k, passes=max_iter, seed=seed)
+    return ReportModel(model, topic_mixtures(model, blocks, posts, key), topic_keywords(model, n_keywords), k)
 
 
 def topic_report(posts: DataFrame, stop_words, out_dir: str | None = None, k: int = 8, n_keywords: int = 12,

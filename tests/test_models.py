@@ -12,6 +12,8 @@ from feedlens.functions import text as TX
 from feedlens.operators import svd as S
 from feedlens.operators import terms as TM
 from feedlens.operators import topics as TP
+from feedlens.operators.topic_model import (digamma, fit_topics, load_topic_model, post_blocks, save_topic_model, topic_keywords,
+                                            topic_mixtures, topic_model)
 from feedlens.plans import queries as Q
 from feedlens.plans.features import lsa_block, topic_block
 
@@ -33,8 +35,8 @@ def test_tfidf_rows_have_unit_norm(spark, sf001):
 
 def test_empty_topic_vocabulary_gives_zero_mixtures(spark):
     corpus = spark.createDataFrame([(f"p{i}", ["aa", "bb"]) for i in range(4)], "post_id string, tokens array<string>")
-    block, model, vocab = topic_block(corpus, "tokens")
-    assert model is None and vocab == []
+    block, model = topic_block(corpus, "tokens")
+    assert model is None
     assert all(all(v == 0.0 for v in list(r)[1:]) for r in block.collect())
 
 
@@ -129,10 +131,83 @@ def test_reduce_embeddings_matches_numpy(spark, sf0001):
         assert np.allclose(got[r.post_id], want[i], rtol=1e-4, atol=1e-5)
 
 
-def test_each_topic_pass_counts_every_post_once(spark):
-    from feedlens.operators.topics import count_features, fit_lda
-    words = [f"w{i}" for i in range(40)]
-    corpus = spark.createDataFrame([(i, [words[i % 40]] * (1 + i % 3)) for i in range(400)], "post_id long, tokens array<string>")
-    model = fit_lda(count_features(corpus, "tokens", words), 2, max_iter=1, learning_decay=1e-9)
-    counts = np.bincount([i % 40 for i in range(400)], [1 + i % 3 for i in range(400)])
-    assert np.allclose(model.topicsMatrix().toArray().sum(axis=1), counts + 1.0, rtol=1e-6)
+def batch_update(counts, weights, prior):
+    """One pass over all posts with dense matrices: the weights after it, and the posts' shares under the weights before."""
+    beta = np.exp(digamma(weights) - digamma(weights.sum(axis=1, keepdims=True)))
+    used, shares = np.zeros_like(weights), []
+    for row in counts:
+        gamma = np.ones(len(weights))
+        for _ in range(100):
+            theta = np.exp(digamma(gamma))
+            new = prior + theta * (beta @ (row / (theta @ beta + 1e-100)))
+            settled, gamma = np.abs(new - gamma).mean() < 1e-3, new
+            if settled:
+                break
+        theta = np.exp(digamma(gamma))
+        used += np.outer(theta, row / (theta @ beta + 1e-100)) * beta
+        shares.append(gamma / gamma.sum())
+    return prior + used, np.array(shares)
+
+
+@pytest.fixture(scope="module")
+def small_corpus(spark):
+    rng = np.random.default_rng(8)
+    terms = [f"w{i:02}" for i in range(30)]
+    counts = rng.poisson(0.4, (50, 30)) * rng.integers(1, 4, (50, 30))
+    counts[7] = 0
+    rows = [(f"p{i}", terms[j], int(n)) for i, row in enumerate(counts) for j, n in enumerate(row) if n]
+    return terms, counts, spark.createDataFrame(rows, "post_id string, term string, count long").repartition(5)
+
+
+def table(model):
+    rows = sorted(model.weights.collect())
+    return np.array([r[1:] for r in rows]).T
+
+
+def test_a_pass_equals_a_dense_batch_update(spark, small_corpus):
+    terms, counts, rows = small_corpus
+    blocks, vocabulary = post_blocks(rows), spark.createDataFrame([(t,) for t in terms], "term string")
+    start = fit_topics(blocks, vocabulary, 3, passes=0)
+    want = table(start)
+    for passes in (1, 2):
+        want, _ = batch_update(counts, want, 1 / 3)
+        assert np.allclose(table(fit_topics(blocks, vocabulary, 3, passes=passes)), want, rtol=1e-6)
+    assert np.isclose(want.sum(), counts.sum() + 30)
+
+
+def test_mixtures_and_a_vocabulary_too_large_to_broadcast(spark, small_corpus, monkeypatch):
+    terms, counts, rows = small_corpus
+    blocks, vocabulary = post_blocks(rows), spark.createDataFrame([(t,) for t in terms], "term string")
+    model = fit_topics(blocks, vocabulary, 3, passes=2)
+    _, want = batch_update(counts, table(model), 1 / 3)
+    posts = spark.createDataFrame([(f"p{i}",) for i in range(50)], "post_id string")
+    monkeypatch.setattr("feedlens.operators.topic_model.MAX_BROADCAST_TERMS", 0)
+    got = {r.post_id: r.mixture for r in topic_mixtures(model, blocks, posts).collect()}
+    assert np.allclose([got[f"p{i}"] for i in range(50)], want, rtol=1e-5)
+    assert got["p7"] == [1 / 3] * 3
+
+
+def test_keywords_are_the_heaviest_terms(spark):
+    weights = spark.createDataFrame([("aa", 3.0, 1.0), ("bb", 3.0, 5.0), ("cc", 2.0, 2.0)], "term string, w0 double, w1 double")
+    got = [tuple(r) for r in topic_keywords(topic_model(weights, 0.5), 2).orderBy("topic_id", "rank").collect()]
+    assert got == [(0, 1, "aa", 3 / 8), (0, 2, "bb", 3 / 8), (1, 1, "bb", 5 / 8), (1, 2, "cc", 2 / 8)]
+
+
+def test_a_loaded_topic_model_scores_as_before(spark, small_corpus, tmp_path):
+    terms, _, rows = small_corpus
+    blocks, vocabulary = post_blocks(rows), spark.createDataFrame([(t,) for t in terms[:20]], "term string")
+    model = fit_topics(blocks, vocabulary, 2, passes=2)
+    save_topic_model(model, str(tmp_path))
+    posts = rows.select("post_id").distinct()
+    before, after = ({r.post_id: r.mixture for r in topic_mixtures(m, blocks, posts).collect()} for m in (model, load_topic_model(spark, str(tmp_path))))
+    assert before.keys() == after.keys() and all(np.allclose(before[p], after[p], rtol=1e-9) for p in before)
+
+
+def test_vocabulary_and_counts_by_hand(spark):
+    corpus = spark.createDataFrame([("p1", ["aa", "bb", "aa"]), ("p2", ["aa", "cc"]), ("p3", ["bb", "dd"]), ("p4", [])],
+                                   "post_id string, tokens array<string>")
+    vocabulary = TM.topic_dictionary(corpus, "tokens", no_below=2, no_above=0.5)
+    assert sorted(map(tuple, vocabulary.collect())) == [("aa", 2), ("bb", 2)]
+    assert [tuple(r) for r in TM.topic_dictionary(corpus, "tokens", 1, 0.5, keep_n=3).orderBy("term").collect()] == [("aa", 2), ("bb", 2), ("cc", 1)]
+    assert sorted(map(tuple, TM.bag_of_words(corpus, vocabulary).collect())) == [("p1", "aa", 2), ("p1", "bb", 1), ("p2", "aa", 1), ("p3", "bb", 1)]
+    assert {r.term for r in TM.count_vectorizer_vocabulary(corpus, "tokens", min_df=1, max_df=0.25).collect()} == {"cc", "dd"}
