@@ -8,7 +8,7 @@ round. Hubs (heavily mentioned users) are handled by partial aggregation before
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.patterns import MENTION
@@ -67,59 +67,54 @@ def undirected_edges(graph: DataFrame) -> DataFrame:
     return graph.select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")).distinct()
 
 
-def pagerank(graph: DataFrame, alpha: float = 0.85, tol: float = 1e-9, max_iter: int = 500,
-             check_every: int = 10) -> DataFrame:
+def pagerank(graph: DataFrame, alpha: float = 0.85, tol: float = 1e-9, max_iter: int = 500, rounds_per_job: int = 5,
+             most_links: int = 100_000) -> DataFrame:
     """(user, pagerank) of a collapsed directed graph; ranks are positive and sum to 1.
 
-    r'(v) = (1 - alpha)/n + alpha * (sum over u->v of r(u)/out(u) + d/n), where d is the rank held
-    by nodes without out-edges. The rank is carried as r(u) = alpha*inflow(u) + c, with the
-    scalar c = (1 - alpha)/n + alpha*d/n kept on the driver. A round is then one join of the
-    source-partitioned edges with the last inflow table and one partially aggregated shuffle to the
-    destinations, checkpointed; the total inflow (hence d) is observed during that same job.
-    Stops when the L1 change of the ranks falls below ``tol`` (absolute, so the bound does not
-    loosen as the graph grows); raises an error if they still move after ``max_iter`` rounds.
+    Ranks satisfy r(v) = alpha * (sum over u->v of r(u)/out(u)) + c, where c is the same for all users and holds what
+    users without out-edges give to everyone. So r is y scaled to a sum of 1, with y(v) = 1 + alpha * (sum over u->v of
+    y(u)/out(u)). A round is one join of the edges, which stay partitioned by their source, with the last table and one
+    partially summed shuffle to the destinations; several rounds make one job.
+
+    From y = 1 the sums only rise, and a round adds at most alpha times what the round before added. That bounds what
+    is still missing; the iteration stops when it is below ``tol`` of the sum, and raises an error if ``max_iter`` rounds
+    don't get there. The edges of a user with more than ``most_links`` (or a thousandth of all) are dealt to several
+    tasks, so there are never more than a thousand such users.
     """
     spark = graph.sparkSession
     checkpoint_root(spark)
-    nodes = graph_nodes(graph).checkpoint()
+    nodes = materialize(graph_nodes(graph), "nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "user string, pagerank double")
-    out_deg = graph.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("out"))
-    links = (graph.join(out_deg, "src").select("src", "dst", (1.0 / F.col("out")).alias("share"))
-             .repartition("src").checkpoint())
-    inflow = spark.createDataFrame([], "user string, inflow double")
-    c = 1.0 / n
-    previous = None
-    for i in range(1, max_iter + 1):
-        rank_of_src = F.lit(alpha) * F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(c)
-        total = Observation(f"pagerank-{i}")
-        new = (links.join(inflow.withColumnRenamed("user", "src"), "src", "left")
-               .groupBy(F.col("dst").alias("user"))
-               .agg(F.sum(rank_of_src * F.col("share")).alias("inflow"))
-               .observe(total, F.sum("inflow").alias("moved"))
-               .checkpoint())
-        moved = total.get.get("moved") or 0.0
-        c_new = (1.0 - alpha) / n + alpha * max(0.0, 1.0 - moved) / n
-        done = False
-        if i % check_every == 0 and previous is not None:
-            # L1 change over all nodes: nodes without inflow change by |c_new - c| each.
-            a = new.select("user", F.col("inflow").alias("x1"))
-            b = inflow.select("user", F.col("inflow").alias("x0"))
-            d = (a.join(b, "user", "full_outer")
-                 .agg(F.sum(F.abs(F.lit(alpha) * (F.coalesce("x1", F.lit(0.0)) - F.coalesce("x0", F.lit(0.0)))
-                                  + F.lit(c_new - c))).alias("d"),
-                      F.count(F.lit(1)).alias("k")).first())
-            delta = (d["d"] or 0.0) + (n - d["k"]) * abs(c_new - c)
-            done = delta < tol
-        previous, inflow, c = inflow, new, c_new
-        if done:
+    out_deg = materialize(graph.groupBy("src").agg(F.count(F.lit(1)).alias("out")), "out-degrees")
+    most_links = max(most_links, (out_deg.agg(F.sum("out")).first()[0] or 0) // 1000)
+    parts = F.ceil(F.col("out") / most_links).cast("int")
+    links = (graph.join(out_deg, "src").select("src", "dst", (F.lit(alpha) / F.col("out")).alias("share"),
+                                               F.pmod(F.xxhash64("dst"), parts).cast("int").alias("part"))
+             .repartition("src", "part").checkpoint())
+    hubs = out_deg.where(F.col("out") > most_links).select(F.col("src").alias("user"), parts.alias("parts"))
+    has_hubs = not hubs.isEmpty()
+
+    inflow, total = spark.createDataFrame([], "user string, inflow double"), 0.0
+    for _ in range(0, max_iter, rounds_per_job):
+        for _ in range(rounds_per_job):
+            if has_hubs:
+                every = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+                sources = inflow.join(F.broadcast(hubs), "user", "left").select(F.col("user").alias("src"), "inflow", every.alias("part"))
+            else:
+                sources = inflow.select(F.col("user").alias("src"), "inflow", F.lit(0).alias("part"))
+            inflow = (links.join(sources, ["src", "part"], "left").groupBy(F.col("dst").alias("user"))
+                      .agg(F.sum((1 + F.coalesce("inflow", F.lit(0.0))) * F.col("share")).alias("inflow")))
+        inflow = materialize(inflow, "inflow")
+        before, total = total, inflow.agg(F.sum("inflow")).first()[0] or 0.0
+        left = alpha ** rounds_per_job
+        if (total - before) * left / (1 - left) < tol * (n + total):
             break
     else:
         raise RuntimeError(f"ranks still change after {max_iter} rounds")
-    ranks = nodes.join(inflow, "user", "left").select(
-        "user", (F.lit(alpha) * F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(c)).alias("pagerank"))
-    return ranks
+    return nodes.join(inflow, "user", "left").select(
+        "user", ((1 + F.coalesce("inflow", F.lit(0.0))) / (n + total)).alias("pagerank"))
 
 
 def top_ranked(ranks: DataFrame, n: int = 20, score: str = "pagerank", key: str = "user") -> DataFrame:

@@ -57,6 +57,18 @@ def test_pagerank_matches_brute_force(spark, sf0001):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
 
 
+def test_split_hubs_give_the_same_ranks(spark):
+    edges = [("hub", f"u{i}") for i in range(50)] + [(f"u{i}", "hub") for i in range(0, 50, 3)] + [("u1", "u2"), ("u1", "u1"), ("hub", "hub")]
+    got = {r.user: r.pagerank for r in G.pagerank(spark.createDataFrame(edges, "src string, dst string"), most_links=4).collect()}
+    assert got == pytest.approx(_brute_pagerank(edges), abs=1e-9)
+
+
+def test_ranks_that_do_not_settle_raise_an_error(spark):
+    g = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    with pytest.raises(RuntimeError):
+        G.pagerank(g, max_iter=5)
+
+
 def test_louvain_two_triangles(spark):
     und = spark.createDataFrame([("a", "b"), ("b", "c"), ("a", "c"), ("d", "e"), ("e", "f"), ("d", "f"), ("c", "d")],
                                 "u string, v string")
