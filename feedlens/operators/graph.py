@@ -206,7 +206,8 @@ def louvain(und: DataFrame, eps: float = 1e-7, seed: int = 42, max_levels: int =
     positive-gain move; a subset with provably positive combined gain moves at once (see
     :func:`_independent_moves`).
     When no node can gain more than ``eps`` the communities are contracted into nodes and the
-    process repeats, until a level makes no move. Labels are community names (a member's id).
+    process repeats, until a level makes no move; more than ``max_levels``, or ``max_rounds`` in a
+    level, raise an error. Labels are community names (a member's id).
     """
     spark = und.sparkSession
     checkpoint_root(spark)
@@ -230,6 +231,8 @@ def louvain(und: DataFrame, eps: float = 1e-7, seed: int = 42, max_levels: int =
             comm = (comm.join(moves, "node", "left")
                     .select("node", F.coalesce("target", "c").alias("c")).transform(_save))
             moved_any = True
+        else:
+            raise RuntimeError(f"nodes still change their community after {max_rounds} rounds")
         if not moved_any:
             break
         membership = (membership.join(comm, "node").select("user", F.col("c").alias("node")).transform(_save))
@@ -244,6 +247,8 @@ def louvain(und: DataFrame, eps: float = 1e-7, seed: int = 42, max_levels: int =
         adj = (ab.where(F.col("ca") != F.col("cb")).groupBy(F.col("ca").alias("a"), F.col("cb").alias("b"))
                .agg(F.sum("w").alias("w")).transform(_save))
         nodes = comm.select(F.col("c").alias("node")).distinct().transform(_save)
+    else:
+        raise RuntimeError(f"communities still merge after {max_levels} levels")
     return membership.select("user", F.col("node").alias("community"))
 
 

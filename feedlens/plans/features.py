@@ -21,7 +21,7 @@ from feedlens.operators import svd as S
 from feedlens.operators import terms as TM
 from feedlens.operators.features import engagement_features, text_statistics, widen
 from feedlens.operators.resolve import ensure_clean_text
-from feedlens.operators.topic_model import TopicModel, fit_topics, post_blocks, save_topic_model, topic_mixtures
+from feedlens.operators.topic_model import TopicModel, fit_topics, load_topic_model, post_blocks, save_topic_model, topic_mixtures
 from feedlens.session import materialize
 from feedlens.sources.posts import dedupe_posts
 from feedlens.sources.tables import require_columns, require_rows
@@ -103,7 +103,7 @@ def load_lsa_model(spark, path: str) -> LsaModel:
     """Load a model written by :func:`save_lsa_model`."""
     terms = spark.read.parquet(os.path.join(path, "terms")).orderBy("term_id").collect()
     meta = json.loads(spark.read.json(os.path.join(path, "meta")).first()["meta"])
-    comps = np.array([r.component for r in terms]) if terms else np.zeros((0, 0))
+    comps = np.array([r.component for r in terms]) if terms else np.zeros((0, 1))
     return LsaModel([r.term for r in terms], [r.df for r in terms], meta["n_docs"], comps,
                     np.array(meta["singular_values"]))
 
@@ -120,6 +120,31 @@ def apply_lsa_model(model: LsaModel, corpus: DataFrame, terms_col: str = "terms"
             .select(key, F.coalesce("lsa", F.array_repeat(F.lit(0.0), c)).alias("lsa")))
 
 
+def fit_and_save(posts: DataFrame, vectorizing_stop_words, path: str) -> None:
+    """Fit the topic and the TF-IDF/LSA model on ``posts`` (post_id, text) and write both below ``path``."""
+    _, topics = topic_block(posts.select("post_id", TX.tokenize_alpha("text").alias("tokens")))
+    _, lsa = lsa_block(posts.select("post_id", TX.tokenize_ngrams("text", vectorizing_stop_words).alias("terms")))
+    if topics is not None:
+        save_topic_model(topics, os.path.join(path, "lda"))
+    posts.sparkSession.createDataFrame([(topics is not None,)], "topics boolean").write.mode("overwrite").parquet(os.path.join(path, "fitted"))
+    save_lsa_model(lsa, posts.sparkSession, os.path.join(path, "tfidf_lsa"))
+
+
+def score_posts(posts: DataFrame, vectorizing_stop_words, path: str, n_topics: int = 6) -> DataFrame:
+    """(post_id, topic_0 .. , lsa) of new ``posts`` (post_id, text) with the models that :func:`fit_and_save` wrote.
+
+    Nothing is fitted anew: unknown terms are ignored and document frequencies stay those of the fitted posts, so a
+    post's values don't depend on the posts beside it.
+    """
+    spark = posts.sparkSession
+    posts = materialize(posts.select("post_id", "text"), "new-posts")
+    fitted = spark.read.parquet(os.path.join(path, "fitted")).first()["topics"]
+    model = load_topic_model(spark, os.path.join(path, "lda")) if fitted else None
+    topics = apply_topic_model(model, posts.select("post_id", TX.tokenize_alpha("text").alias("tokens")), n_topics)
+    terms = posts.select("post_id", TX.tokenize_ngrams("text", vectorizing_stop_words).alias("terms"))
+    return topics.join(apply_lsa_model(load_lsa_model(spark, os.path.join(path, "tfidf_lsa")), terms), "post_id")
+
+
 def row_features(stored: DataFrame) -> DataFrame:
     """The deterministic block of the feature table: one row per post (most advanced stored version),
     with clean_text, parsed time, engagement and text statistics of clean_text; post_id first.

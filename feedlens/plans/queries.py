@@ -288,9 +288,11 @@ def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ingest run of the marketing feed's newest posts into a fresh post store."""
-    from feedlens.plans.jobs import ingest_job as job
+    from feedlens.plans.jobs import ingest_job as job, ingest_rows
     store = scratch_path(spark, "post-store")
-    job(read_table(spark, data_dir, "submissions"), _stops(spark, data_dir, "cleaning"), store, feed=INGEST_FEED)
+    landed, stops = read_table(spark, data_dir, "submissions"), _stops(spark, data_dir, "cleaning")
+    if not job(landed, stops, store, feed=INGEST_FEED):
+        return ingest_rows(landed, stops, INGEST_FEED).limit(0)
     return FS.read_store(spark, store).drop("date")
 
 
@@ -518,6 +520,17 @@ def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, path string, vocabulary_size bigint, components int")
 
 
+def score_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic shares and latent features of landed posts that aren't stored yet, from models of the stored posts."""
+    from feedlens.plans.features import fit_and_save, score_posts
+    stops, path = _stops(spark, data_dir, "vectorizing"), scratch_path(spark, "models")
+    stored = _corpus(spark, data_dir)
+    fit_and_save(stored, stops, path)
+    landed = read_table(spark, data_dir, "submissions").select(F.col("id").alias("post_id"), F.col("selftext").alias("text"), "fetched_at")
+    latest = PO.latest_version(landed, ["post_id"], ["fetched_at", "text"])
+    return score_posts(latest.join(stored.select("post_id"), "post_id", "left_anti"), stops, path)
+
+
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense vector for every post from the built-in hashing encoder (48 dimensions)."""
     from feedlens.operators.embed import HashingEncoder, embed_text as embed

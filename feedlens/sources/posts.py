@@ -84,14 +84,15 @@ def duplicate_keys(stored: DataFrame, key: str = "post_id") -> DataFrame:
 
 
 def latest_posts(stored: DataFrame, n: int | None = None) -> DataFrame:
-    """The store newest first (created_utc descending, nulls last, then post_id, then _id), without _id.
+    """The store newest first (created_utc descending, nulls last, then post_id, then _id if there is one), without _id.
 
     With ``n`` the first ``n`` rows get a 1-based ``rank``; the order-and-limit runs as a per-task
     top-n and one small merge, so only ``n`` rows per task move. ``n`` of 0 or None keeps every row,
     globally sorted by a range-partitioned sort, and gives no rank column.
     """
-    order = [F.col("created_utc").desc_nulls_last(), F.col("post_id").asc_nulls_last(),
-             F.col("_id").asc_nulls_last()]
+    order = [F.col("created_utc").desc_nulls_last(), F.col("post_id").asc_nulls_last()]
+    if "_id" in stored.columns:
+        order.append(F.col("_id").asc_nulls_last())
     cols = [c for c in stored.columns if c != "_id"]
     if not n:
         return stored.orderBy(*order).select(*cols)

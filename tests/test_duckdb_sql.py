@@ -11,7 +11,7 @@ from feedlens.plans import queries as Q
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "feedlens" / "plans" / "sql"
 # Queries whose input must first be landed as files are checked with their landing step elsewhere.
-LANDED = {"stream_ingest"}
+LANDED = {"stream_ingest", "stream_hashtags"}
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in LANDED)
 
 

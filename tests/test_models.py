@@ -211,3 +211,21 @@ def test_vocabulary_and_counts_by_hand(spark):
     assert [tuple(r) for r in TM.topic_dictionary(corpus, "tokens", 1, 0.5, keep_n=3).orderBy("term").collect()] == [("aa", 2), ("bb", 2), ("cc", 1)]
     assert sorted(map(tuple, TM.bag_of_words(corpus, vocabulary).collect())) == [("p1", "aa", 2), ("p1", "bb", 1), ("p2", "aa", 1), ("p3", "bb", 1)]
     assert {r.term for r in TM.count_vectorizer_vocabulary(corpus, "tokens", min_df=1, max_df=0.25).collect()} == {"cc", "dd"}
+
+
+def test_new_posts_are_scored_with_saved_models_alone(spark, tmp_path):
+    from feedlens.plans.features import fit_and_save, lsa_block, score_posts
+    rng = np.random.default_rng(9)
+    pools = [["alpha", "beta", "gamma", "delta", "omega"], ["red", "green", "blue", "cyan", "pink"]]
+    texts = [(f"p{i}", " ".join(rng.choice(pools[i % 2], size=12))) for i in range(40)]
+    posts = spark.createDataFrame(texts, "post_id string, text string")
+    fit_and_save(posts, [], str(tmp_path))
+    new = spark.createDataFrame([*texts[:6], ("odd", "unheard of"), ("none", None)], "post_id string, text string")
+    got = {r.post_id: r for r in score_posts(new, [], str(tmp_path)).collect()}
+    alone = score_posts(new.where("post_id = 'p3'"), [], str(tmp_path)).first()
+    assert np.allclose(alone.lsa, got["p3"].lsa) and np.allclose(alone[1:7], got["p3"][1:7])
+    for post in ("odd", "none"):
+        assert got[post][1:7] == (1 / 6,) * 6 and not any(got[post].lsa)
+    assert all(abs(sum(r[1:7]) - 1) < 1e-6 for r in got.values())
+    before = {r.post_id: r.lsa for r in lsa_block(posts.select("post_id", TX.tokenize_ngrams("text").alias("terms")))[0].collect()}
+    assert all(np.allclose(before[p], got[p].lsa, atol=1e-6) for p, _ in texts[:6])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedlens.plans import jobs as J
 from feedlens.sources import files as FS
 from feedlens.sources import posts as PO
+from feedlens.sources.posts import latest_posts
 from feedlens.sources.schemas import RAW_POSTS
 
 
@@ -94,3 +95,17 @@ def test_dedupe_keeps_most_advanced_version(spark):
     df = spark.createDataFrame([("a", "p", 1, 5), ("b", "p", 2, 1), ("c", "p", 2, None), ("d", "q", 0, None)],
                                "_id string, post_id string, num_comments bigint, score bigint")
     assert sorted(r._id for r in PO.dedupe_posts(df).collect()) == ["b", "d"]
+
+
+def test_latest_posts_without_document_ids(spark):
+    posts = spark.createDataFrame([("a", 1.0), ("b", 3.0), ("c", 3.0), ("d", None)], "post_id string, created_utc double")
+    assert [tuple(r) for r in latest_posts(posts, 2).collect()] == [(1, "b", 3.0), (2, "c", 3.0)]
+
+
+def test_ingesting_nothing_gives_an_empty_table(spark, tmp_path):
+    from feedlens.plans import queries as Q
+    from feedlens.sources.schemas import SUBMISSIONS
+    spark.createDataFrame([], SUBMISSIONS).write.parquet(str(tmp_path / "submissions.parquet"))
+    spark.createDataFrame([("the", "cleaning")], "word string, list_name string").write.parquet(str(tmp_path / "stop_words.parquet"))
+    empty = Q.ingest_job(spark, str(tmp_path))
+    assert empty.collect() == [] and "clean_text" in empty.columns
