@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +28,9 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit numbers, remembering the ids of each run between blanks.
 
-    For tokenizers that drop white space and never join over it, a text's ids are those of its runs in
-    order; most runs repeat, so few need the tokenizer itself. The memory is emptied at ``keep`` runs.
+    For tokenizers that ignore case, drop white space and never join over it, a text's ids are those of its runs in
+    order; most runs repeat, so few need the tokenizer itself. So that more of them are equal, A-Z are lower-cased, but
+    not in texts that may hold the name of a special token. The memory is emptied at ``keep`` runs.
     """
 
     def __init__(self, path: str, keep: int = 1_200_000):
@@ -39,8 +41,13 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = False
         self.keep, self.known = keep, {}
 
+    def runs(self, text: str) -> list[str]:
+        if "<|" not in text:
+            text = text.encode().lower().decode()
+        return text.split(" ")
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        runs = [t.replace("\n", " ").split(" ") for t in texts]
+        runs = [self.runs(t.replace("\n", " ")) for t in texts]
         new = list(set().union(*runs).difference(self.known))
         if len(self.known) + len(new) > self.keep:
             self.known = {}
@@ -52,6 +59,12 @@ class WordTokenizer:
         return [b"".join(map(self.known.__getitem__, r)) for r in runs]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a Python worker, which keeps what it remembers from one task to the next."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int) -> DataFrame:
     """Token pieces (doc_id, start, length, doc_tokens, ids) of all texts, each ended by ``end_id``.
 
@@ -64,7 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
                         ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
