@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedlens.functions import text as TX
 from feedlens.functions.engagement import engagement_raw as engagement_raw_expr
 from feedlens.functions.time import parse_datetime_text
+from feedlens.operators import activity as AC
 from feedlens.operators import features as FE
 from feedlens.operators import reports as R
 from feedlens.operators.resolve import (ensure_clean_text as ensure_clean_text_op, fill_nulls as fill_nulls_op,
@@ -245,6 +246,11 @@ def dedupe_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return PO.dedupe_posts(stored).select(*stored.columns)
 
 
+def merge_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per post of the document store or the collection file."""
+    return PO.merge_collections(_stored(spark, data_dir), read_table(spark, data_dir, "raw_posts"))
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids stored more than once."""
     return PO.duplicate_keys(_stored(spark, data_dir))
@@ -315,6 +321,28 @@ def upsert_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# ---------------------------------------------------------------- activity
+
+def sentiment_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean sentiment and post count of every feed."""
+    return AC.sentiment_by_feed(_stored(spark, data_dir), read_table(spark, data_dir, "submissions"), _scored(spark, data_dir))
+
+
+def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, mean engagement and mention degrees of every author."""
+    return AC.author_activity(_stored(spark, data_dir))
+
+
+def post_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gains in score and comments of every landed post between its first and latest poll."""
+    return AC.post_growth(read_table(spark, data_dir, "submissions"))
+
+
+def posting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean engagement by feed, weekday and hour of posting."""
+    return AC.posting_times(read_table(spark, data_dir, "submissions"))
+
+
 # ---------------------------------------------------------------- mention graph
 
 def _graph(spark, data_dir):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.time import epoch_to_timestamp
+from feedlens.functions.time import epoch_to_timestamp, parse_datetime_text
 
 PLATFORM = "Reddit"
 
@@ -70,6 +70,26 @@ def dedupe_posts(stored: DataFrame) -> DataFrame:
     return latest_version(stored, ["post_id"], order)
 
 
+def merge_collections(stored: DataFrame, collected: DataFrame) -> DataFrame:
+    """One row per post of the document store or the collection file, with all values from one source row.
+
+    The row with the most comments wins, then the highest score, then a stored document (of the largest _id) before
+    a collected row (of the largest text, created_utc, title, author and platform). Null counts as lowest. Titles and
+    texts are never null; ``created_utc`` is a timestamp.
+    """
+    fields = ["text", "created_text", "title", "author", "platform", "created_epoch"]
+    rows = [stored.withColumns({"_stored": F.lit(True), "created_text": F.lit(None).cast("string"), "created_epoch": F.col("created_utc")}),
+            collected.withColumns({"_stored": F.lit(False), "_id": F.lit(None).cast("string"), "created_text": F.col("created_utc"),
+                                   "created_epoch": F.lit(None).cast("double")})]
+    # The order holds every value of the row, so its maximum is the row itself.
+    order = F.struct("num_comments", "score", "_stored", "_id", *fields)
+    best = (rows[0].select("post_id", order.alias("_row")).unionByName(rows[1].select("post_id", order.alias("_row")))
+            .groupBy("post_id").agg(F.max("_row").alias("_row")).select("post_id", "_row.*"))
+    created = F.when(F.col("_stored"), epoch_to_timestamp("created_epoch")).otherwise(parse_datetime_text("created_text"))
+    return best.select("platform", "post_id", "author", F.coalesce("title", F.lit("")).alias("title"),
+                       F.coalesce("text", F.lit("")).alias("text"), "score", created.alias("created_utc"), "num_comments")
+
+
 def latest_polls(submissions: DataFrame, keys: Sequence[str] = ("feed", "id")) -> DataFrame:
     """Each (feed, id)'s latest poll (largest fetched_at); exact copies count once."""
     tiebreak = [c for c in submissions.columns if c not in ("fetched_at",)]

@@ -23,7 +23,8 @@ def test_matches_duckdb_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["daily_sentiment", "clean_ingest", "dedupe_posts", "upsert_features",
-                                  "parse_datetime", "feed_top_posts", "text_style_stats", "engagement_norm"])
+                                  "parse_datetime", "feed_top_posts", "text_style_stats", "engagement_norm",
+                                  "merge_collections", "sentiment_by_feed", "author_activity", "post_growth", "posting_times"])
 def test_matches_duckdb_sql_on_odd_rows(spark, data_root, name):
     odd = str(Path(data_root) / "odd")
     sql = (SQL_DIR / f"{name}.sql").read_text()
