@@ -402,6 +402,12 @@ def network_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.top
 
 
+def community_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's community, their rank in it, and the activity and mood of its members."""
+    from feedlens.plans.network import community_report as report
+    return report(_scored(spark, data_dir))
+
+
 # ---------------------------------------------------------------- term weighting and topics
 
 def _corpus(spark, data_dir):
@@ -504,6 +510,12 @@ def reduce_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(read_table(spark, data_dir, "post_vectors"), "embedding", 16)
 
 
+def related_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar other posts of every post with a vector."""
+    from feedlens.operators.related import related_posts as related
+    return related(read_table(spark, data_dir, "post_vectors"))
+
+
 # ---------------------------------------------------------------- sentiment, features and reports
 
 def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,6 +540,14 @@ def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.features
 
 
+def refresh_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature store after a refresh from the collected rows."""
+    from feedlens.plans.refresh import refresh_feature_store as refresh
+    root = scratch_path(spark, "refresh")
+    return refresh(read_table(spark, data_dir, "raw_posts"), read_table(spark, data_dir, "lexicon"), _stops(spark, data_dir, "cleaning"),
+                   _stops(spark, data_dir, "vectorizing"), f"{root}/store", f"{root}/features", read_table(spark, data_dir, "feature_store"))
+
+
 def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the topic and TF-IDF/LSA models, save them, load them back and list what was stored."""
     from feedlens.operators.topic_model import load_topic_model, save_topic_model

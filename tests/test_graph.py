@@ -108,3 +108,26 @@ def test_louvain_laws_on_mention_graph(spark, sf0001):
     summary = G.community_index(G.louvain(und)).collect()
     assert sorted(r["index"] for r in summary) == list(range(len(summary)))
     assert sum(r["size"] for r in summary) == len(nodes)
+
+
+def test_community_report(spark, sf0001):
+    from feedlens.plans.network import community_report
+    posts = spark.read.parquet(f"{sf0001}/scored_posts.parquet")
+    rows = community_report(posts).collect()
+    graph = G.collapse_edges(G.mention_edges(posts))
+    assert sorted(r.user for r in rows) == sorted(r.user for r in G.graph_nodes(graph).collect())
+    assert abs(sum(r.pagerank for r in rows) - 1) < 1e-6
+    groups, by_author = {}, {}
+    for r in rows:
+        groups.setdefault(r.community, []).append(r)
+    for p in posts.collect():
+        by_author.setdefault(p.author or "unknown", []).append(p.sent_compound)
+    for members in groups.values():
+        members.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in members] == list(range(1, len(members) + 1))
+        assert all(a.pagerank >= b.pagerank for a, b in zip(members, members[1:]))
+        written = [s for r in members for s in by_author.get(r.user, [])]
+        scores = [s for s in written if s is not None]
+        assert {(r["size"], r.posts) for r in members} == {(len(members), len(written))}
+        mean = sum(scores) / len(scores) if scores else None
+        assert all(r.mean_sentiment is mean is None or abs(r.mean_sentiment - mean) < 1e-9 for r in members)
