@@ -1,7 +1,7 @@
 """URL filters: fixed host and path rules first, then rules mined from labelled pages.
 
 FP-growth finds combinations of URL tokens that labelled pages have in common with the label "unwanted".
-Combinations with enough support and confidence become rules; an inverted index from one token of each
+Combinations with enough support and confidence become rules; an inverted index from the rarest token of each
 rule to the rule finds the few that a page could fulfil.
 """
 
@@ -12,6 +12,7 @@ import string
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from feedlens.llm.common import stored
 
@@ -50,25 +51,45 @@ def fixed_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Colum
     return rule, verdict
 
 
+def token_items(labelled: DataFrame, min_pages: int) -> DataFrame:
+    """(token, item): what each token of (page_id, tokens, unwanted) stands for when rules are mined.
+
+    Tokens found on exactly the same labelled pages share an item, as the folders of one deep path do; otherwise
+    every subset of them would be a combination of its own. Tokens on fewer than ``min_pages`` unwanted pages can't be
+    in a rule and have no item. Items begin with their number of pages, so that a sorted list starts with the rarest.
+    """
+    mark = F.xxhash64("page_id", "tokens").cast("decimal(38,0)")
+    found = (labelled.select(mark.alias("mark"), "unwanted", F.explode("tokens").alias("token")).groupBy("token")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("mark").alias("marks"), F.count_if("unwanted").alias("n_unwanted"))
+             .where(F.col("n_unwanted") >= min_pages))
+    named = F.concat(F.lpad(F.col("n").cast("string"), 12, "0"), F.lit(" "), F.min("token").over(Window.partitionBy("n", "marks")))
+    return found.select("token", named.alias("item"))
+
+
+def with_items(pages: DataFrame, items: DataFrame) -> DataFrame:
+    """(page_id, row, items) for all rows of (page_id, tokens) that have any item; ``row`` is the hash of the tokens."""
+    return (pages.select("page_id", F.xxhash64("tokens").alias("row"), F.explode("tokens").alias("token")).join(items, "token")
+            .groupBy("page_id", "row").agg(F.array_sort(F.collect_set("item")).alias("items")))
+
+
 def mine_rules(labelled: DataFrame, min_pages: int, min_confidence: float, min_lift: float = 1.5) -> DataFrame:
-    """Token combinations (tokens, confidence) that foretell ``unwanted`` in rows of (tokens, unwanted).
+    """Combinations (items, confidence) that foretell ``unwanted`` in rows of (items, unwanted).
 
     Combinations in fewer than ``min_pages`` unwanted rows, however many rows there are, or right in less than
-    ``min_confidence`` of their own are pruned, as are those that hit hardly more often than any page would (``min_lift``), and so is a combination that holds all tokens of another at least as sure.
+    ``min_confidence`` of their own are pruned, as are those that hit hardly more often than any page would
+    (``min_lift``), and so is a combination that holds all items of another at least as sure.
     """
-    baskets = labelled.select(F.when(F.col("unwanted"), F.array_append("tokens", F.lit(UNWANTED)))
-                              .otherwise(F.col("tokens")).alias("items"))
+    baskets = labelled.select(F.when(F.col("unwanted"), F.array_append("items", F.lit(UNWANTED))).otherwise(F.col("items")).alias("items"))
     # Half a page less: the product with the count is rounded up to whole pages again.
     support = min(1.0, (min_pages - 0.5) / max(1, baskets.count()))
     model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets)
     rules = stored(model.associationRules.where((F.col("consequent") == F.array(F.lit(UNWANTED))) & (F.col("lift") >= min_lift))
-                   .select(F.array_sort("antecedent").alias("tokens"), "confidence"), "url-rules")
-    wider = rules.select(F.col("tokens").alias("_fewer"), F.col("confidence").alias("_sure"),
-                         F.explode("tokens").alias("_token"))
-    implied = (rules.withColumn("_token", F.explode("tokens")).join(wider, "_token")
-               .where((F.size("_fewer") < F.size("tokens")) & (F.col("_sure") >= F.col("confidence"))
-                      & (F.size(F.array_except("_fewer", "tokens")) == 0)).select("tokens").distinct())
-    return rules.join(implied, "tokens", "left_anti")
+                   .select(F.array_sort("antecedent").alias("items"), "confidence"), "url-rules")
+    wider = rules.select(F.col("items").alias("_fewer"), F.col("confidence").alias("_sure"), F.explode("items").alias("_item"))
+    implied = (rules.withColumn("_item", F.explode("items")).join(wider, "_item")
+               .where((F.size("_fewer") < F.size("items")) & (F.col("_sure") >= F.col("confidence"))
+                      & (F.size(F.array_except("_fewer", "items")) == 0)).select("items").distinct())
+    return rules.join(implied, "items", "left_anti")
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], min_pages: int = 20,
@@ -77,18 +98,23 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], min_p
 
     Returns page_id, host, path, rule and verdict (``allow`` or ``block``). Every labelled page is mined;
     without labels, or for a URL that no rule covers, the verdict is ``allow``. A null URL is judged like
-    an empty one. Repeated pages are judged alike; other columns are not read.
+    an empty one. Repeated pages are judged alike and mined once; other columns are not read.
     """
     host, path = url_parts(F.col("url"))
     parsed = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     parsed = stored(parsed.select("page_id", "host", "path", url_tokens(F.col("url"), F.col("host"), F.col("path"))
                                   .alias("tokens")), "urls")
-    labelled = parsed.join(labels.where(F.col("unwanted").isNotNull()), "page_id").select("tokens", "unwanted")
-    mined = mine_rules(labelled, min_pages, min_confidence)
-
-    index = mined.select(F.col("tokens")[0].alias("_token"), F.col("tokens").alias("_needs"))
-    hits = (parsed.select("page_id", "tokens", F.explode("tokens").alias("_token")).join(index, "_token")
-            .where(F.size(F.array_except("_needs", "tokens")) == 0)
+    labelled = parsed.join(labels.where(F.col("unwanted").isNotNull()), "page_id").select("page_id", "tokens", "unwanted").distinct()
+    items = stored(token_items(labelled, min_pages), "url-items")
+    known = stored(with_items(parsed, items), "url-page-items")
+    taught = (labelled.select("page_id", F.xxhash64("tokens").alias("row"), "unwanted").join(known, ["page_id", "row"], "left")
+              .select(F.coalesce("items", F.array().cast("array<string>")).alias("items"), "unwanted"))
+    mined = mine_rules(taught, min_pages, min_confidence)
+
+    # A rule is looked up by its rarest item only.
+    index = mined.select(F.col("items")[0].alias("_item"), F.col("items").alias("_needs"))
+    hits = (known.select("page_id", "items", F.explode("items").alias("_item")).join(index, "_item")
+            .where(F.size(F.array_except("_needs", "items")) == 0)
             .select("page_id", F.lit("block").alias("_mined")).distinct())
     rule, verdict = fixed_rule(F.col("host"), F.col("path"), rules)
     return (parsed.join(hits, "page_id", "left")
