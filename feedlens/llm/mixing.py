@@ -7,6 +7,8 @@ leaf then gives whole passes over its documents plus a token prefix of one more,
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -44,9 +46,15 @@ def share_budget(children: DataFrame, parent: list[str]) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, n_levels: int, weights: dict[tuple, float], total: float) -> DataFrame:
-    """Budget of each leaf (_level0.., tokens, capacity) after passing ``total`` down the tree."""
+    """Budget of each leaf (_level0.., tokens, capacity) after passing ``total`` down the tree.
+
+    Branches of weight 0 are cut first, so that no relative counts on what they could supply.
+    """
     spark = leaves.sparkSession
     names = [f"_level{i}" for i in range(n_levels)]
+    for path, weight in weights.items():
+        if weight <= 0:
+            leaves = leaves.where(~reduce(Column.__and__, (F.col(n).eqNullSafe(part) for n, part in zip(names, path))))
     budgets = None
     for depth in range(1, n_levels + 1):
         nodes = leaves.groupBy(*names[:depth]).agg(F.sum("capacity").alias("capacity"))
@@ -56,7 +64,6 @@ def leaf_budgets(leaves: DataFrame, n_levels: int, weights: dict[tuple, float],
             nodes = nodes.join(F.broadcast(table), names[:depth], "left").fillna(1.0, ["weight"])
         else:
             nodes = nodes.withColumn("weight", F.lit(1.0))
-        nodes = nodes.where(F.col("weight") > 0)
         if budgets is None:
             nodes = share_budget(nodes.withColumn("parent_budget", F.lit(float(total))), [])
         else:

@@ -1,8 +1,11 @@
 """Mixing, packing, sharding, fingerprints, neighbours, URL rules and language ID on small made-up rows."""
 
 import os
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.fingerprints import add_fingerprint, lexicon, likeness
@@ -142,3 +145,40 @@ def test_url_rule_needs_the_same_pages_in_a_large_corpus(spark):
     labels = spark.range(30000).select(F.col("id").alias("page_id"), (F.col("id") < 25).alias("unwanted"))
     blocked = judge_urls(pages, labels, {}).where("verdict = 'block'").collect()
     assert sorted(r.page_id for r in blocked) == list(range(25))
+
+
+def test_pages_sharing_many_url_parts_are_judged_alike(spark):
+    # Thirty unwanted and thirty other pages of one host: every part of the deep path is on the same pages.
+    deep = "/".join(f"part{chr(97 + i)}" for i in range(25))
+    urls = {i: f"http://a.net/{deep if i < 30 else 'fine'}/{i}" for i in range(60)} | {60: "http://b.net/partc/1", 61: "http://b.net/x/1"}
+    pages = spark.createDataFrame(list(urls.items()), "page_id long, url string")
+    labels = spark.createDataFrame([(i, i < 30) for i in range(60)], "page_id long, unwanted boolean")
+    got = {r.page_id: r.verdict for r in judge_urls(pages.union(pages), labels, {}).collect()}
+    assert got == {i: "block" if i < 30 or i == 60 else "allow" for i in range(62)}
+    assert judge_urls(pages.where("false"), labels, {}).collect() == []
+
+
+def test_url_rules_equal_a_search_of_all_combinations(spark):
+    draw = np.random.default_rng(8)
+    parts = [[p for p in "abcdef" if draw.random() < 0.4] for _ in range(400)]
+    unwanted = [({"a", "b"} <= set(p) or "e" in p) and draw.random() < 0.9 for p in parts]
+    pages = spark.createDataFrame([(i, "x://h/" + "/".join(p)) for i, p in enumerate(parts)], "page_id long, url string")
+    labels = spark.createDataFrame([(i, bool(u)) for i, u in enumerate(unwanted)], "page_id long, unwanted boolean")
+    rules, base = [], sum(unwanted) / len(parts)
+    for size in range(1, 7):
+        for needs in map(set, combinations("abcdef", size)):
+            hits = [u for p, u in zip(parts, unwanted) if needs <= set(p)]
+            if sum(hits) >= 20 and sum(hits) / len(hits) >= max(0.5, 1.5 * base):
+                rules.append(needs)
+    expected = {i for i, p in enumerate(parts) if any(needs <= set(p) for needs in rules)}
+    assert 0 < len(expected) < 400
+    assert {r.page_id for r in judge_urls(pages, labels, {}).where("verdict = 'block'").collect()} == expected
+
+
+def test_budget_of_a_branch_left_out_stays_in_its_domain(spark, documents):
+    docs = reduce(DataFrame.union, (documents({first + i: "w " * 9 + "w" for i in range(n)}, lang, source) for first, n, lang, source in
+                                    ((0, 300, "web", "spam"), (1000, 100, "web", "news"), (2000, 400, "books", "novels"))))
+    mixed = mix_sources(docs, [F.col("lang"), F.col("source")], {("web", "spam"): 0}, max_epochs=2)
+    counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    # 800 documents' worth: the web can give 200 at most, so the books give the remaining 600.
+    assert set(counts) == {"news", "novels"} and counts["news"] == 200 and abs(counts["novels"] - 600) <= 1
