@@ -74,14 +74,13 @@ def tfidf(corpus: DataFrame, vocabulary: DataFrame, n_docs: int, terms_col: str
           key: str = "post_id") -> DataFrame:
     """(key, term, term_id, weight): count * (ln((1+N)/(1+df)) + 1), L2-normalised per post.
 
-    The corpus is hash-partitioned by ``key`` once; counting per (key, term) and the per-post norm
-    then reuse that partitioning, so no further shuffle of the term rows is needed.
+    Terms outside the vocabulary are left out first. The others are partitioned by ``key`` once; counting per
+    (key, term) and the per-post norm reuse that partitioning.
     """
-    vocab = F.broadcast(vocabulary.select("term", "term_id", "df"))
-    counts = (corpus.select(key, terms_col).repartition(key)
-              .select(key, F.explode(F.col(terms_col)).alias("term"))
-              .groupBy(key, "term").agg(F.count(F.lit(1)).alias("count")))
-    weighted = counts.join(vocab, "term").withColumn(
+    vocab = bounded_broadcast(vocabulary.select("term", "term_id", "df"), MAX_BROADCAST_TERMS)
+    counts = (corpus.select(key, F.explode(F.col(terms_col)).alias("term")).join(vocab, "term").repartition(key)
+              .groupBy(key, "term", "term_id", "df").agg(F.count(F.lit(1)).alias("count")))
+    weighted = counts.withColumn(
         "raw", F.col("count") * (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
     return weighted.select(key, "term", "term_id", (F.col("raw") / norm).alias("weight"))

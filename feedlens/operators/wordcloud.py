@@ -50,16 +50,16 @@ def cloud_terms(posts: DataFrame, label_col: str, stop_words: Sequence[str], tex
                .join(forms.select("label", F.col("form").alias("base"), "shown"), ["label", "base"], "left")
                .select("label", "base", "n", F.coalesce("shown", "base").alias("shown")))
     total = unigram.groupBy("label").agg(F.sum("n").alias("N"))
-    # Adjacent pairs inside each post, on the folded forms.
+    # Adjacent pairs inside each post, counted before the joins that fold their words.
     lw = F.transform("w", lambda t: F.lower(t))
     pairs = (words.select("label", F.explode(F.arrays_zip(F.slice(lw, 1, F.greatest(F.size("w") - 1, F.lit(0))),
                                                           F.slice(lw, 2, F.greatest(F.size("w") - 1, F.lit(0)))))
                           .alias("p"))
-             .select("label", F.col("p.0").alias("fa"), F.col("p.1").alias("fb")))
+             .groupBy("label", F.col("p.0").alias("fa"), F.col("p.1").alias("fb")).agg(F.count(F.lit(1)).alias("n")))
     bm_a = base_map.select("label", F.col("form").alias("fa"), F.col("base").alias("a"))
     bm_b = base_map.select("label", F.col("form").alias("fb"), F.col("base").alias("b"))
     bigram = (pairs.join(bm_a, ["label", "fa"]).join(bm_b, ["label", "fb"]).where(F.col("a") != F.col("b"))
-              .groupBy("label", "a", "b").agg(F.count(F.lit(1)).alias("n_ab")))
+              .groupBy("label", "a", "b").agg(F.sum("n").alias("n_ab")))
     ua = unigram.select("label", F.col("base").alias("a"), F.col("n").alias("n_a"), F.col("shown").alias("sa"))
     ub = unigram.select("label", F.col("base").alias("b"), F.col("n").alias("n_b"), F.col("shown").alias("sb"))
     scored = bigram.join(ua, ["label", "a"]).join(ub, ["label", "b"]).join(total, "label")

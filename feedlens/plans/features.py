@@ -66,7 +66,7 @@ def lsa_block(corpus: DataFrame, terms_col: str = "terms", max_features: int = 5
 
     The TF-IDF matrix (posts x V terms, uncentred) is projected onto its top
     c = min(components, max(V - 1, 1)) right singular vectors; posts without terms get zeros.
-    With ``use_lsa`` False the block is the TF-IDF rows themselves (key, term, weight).
+    With ``use_lsa`` False the block is the TF-IDF rows themselves (key, term, weight), and the model has no components.
     """
     corpus = corpus.select(key, terms_col).cache()
     n_docs = corpus.count()
@@ -74,7 +74,8 @@ def lsa_block(corpus: DataFrame, terms_col: str = "terms", max_features: int = 5
     vocab_rows = vocab_df.orderBy("term_id").collect()
     weights = TM.tfidf(corpus, vocab_df, n_docs, terms_col, key)
     if not use_lsa:
-        return weights.select(key, "term", "weight"), None
+        return weights.select(key, "term", "weight"), LsaModel(
+            [r.term for r in vocab_rows], [int(r.df) for r in vocab_rows], n_docs, np.zeros((len(vocab_rows), 0)))
     v = len(vocab_rows)
     c = min(components, max(v - 1, 1))
     if v == 0:
@@ -109,12 +110,17 @@ def load_lsa_model(spark, path: str) -> LsaModel:
 
 
 def apply_lsa_model(model: LsaModel, corpus: DataFrame, terms_col: str = "terms", key: str = "post_id") -> DataFrame:
-    """Project new posts with a saved model (its vocabulary, IDF and components)."""
+    """Project new posts with a saved model (its vocabulary, IDF and components).
+
+    A model without components gives the TF-IDF rows (key, term, weight).
+    """
     spark = corpus.sparkSession
     vocab = spark.createDataFrame([(t, i, d) for i, (t, d) in enumerate(zip(model.vocabulary, model.df))],
                                   "term string, term_id int, df bigint")
     weights = TM.tfidf(corpus, vocab, model.n_docs, terms_col, key)
     c = model.components.shape[1]
+    if not c:
+        return weights.select(key, "term", "weight")
     proj = S.project_sparse(S.sparse_rows(weights, key), model.components, key, "lsa")
     return (corpus.select(key).join(proj, key, "left")
             .select(key, F.coalesce("lsa", F.array_repeat(F.lit(0.0), c)).alias("lsa")))
@@ -199,7 +205,7 @@ def feature_job(stored: DataFrame, lexicon: DataFrame, vectorizing_stop_words, o
     terms = corpus.select("post_id", TX.tokenize_ngrams("_t", vectorizing_stop_words).alias("terms"))
     lsa, lsa_model = lsa_block(terms, "terms", tfidf_max_features, lsa_components, use_lsa=use_lsa)
     out = base.join(sent, "post_id", "left").join(topics, "post_id", "left")
-    if use_lsa and lsa_model is not None:
+    if use_lsa:
         width = lsa_model.components.shape[1] if lsa_model.components.size else 1
         out = out.join(widen(lsa, "lsa", "tfidf_lsa", width), "post_id", "left")
     if embed:
@@ -214,8 +220,7 @@ def feature_job(stored: DataFrame, lexicon: DataFrame, vectorizing_stop_words, o
     if save_models_to:
         if lda_model is not None:
             save_topic_model(lda_model, os.path.join(save_models_to, "lda"))
-        if lsa_model is not None:
-            save_lsa_model(lsa_model, stored.sparkSession, os.path.join(save_models_to, "tfidf_lsa"))
+        save_lsa_model(lsa_model, stored.sparkSession, os.path.join(save_models_to, "tfidf_lsa"))
     out = materialize(out, "features")
     if out_path:
         write_csv(out, out_path, single_file=False)

@@ -23,8 +23,9 @@ from feedlens.operators.resolve import (ensure_clean_text as ensure_clean_text_o
                                         resolve_timestamp as resolve_timestamp_op)
 from feedlens.sources import files as FS
 from feedlens.sources import posts as PO
-from feedlens.sources.tables import read_table, stop_list
-from feedlens.session import scratch_path
+from feedlens.sources.schemas import SUBMISSIONS
+from feedlens.sources.tables import as_declared, read_table, stop_list
+from feedlens.session import materialize, scratch_path
 
 BATCH_FEEDS = ("marketing", "socialmedia")
 INGEST_FEED = "marketing"
@@ -38,6 +39,10 @@ def _stored(spark, data_dir):
     return read_table(spark, data_dir, "stored_posts")
 
 
+def _landed(spark, data_dir):
+    return as_declared(read_table(spark, data_dir, "submissions"), SUBMISSIONS)
+
+
 def _stops(spark, data_dir, list_name):
     return stop_list(read_table(spark, data_dir, "stop_words"), list_name)
 
@@ -224,7 +229,7 @@ def dominant_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed submissions mapped to the post schema."""
-    return PO.normalize_posts(read_table(spark, data_dir, "submissions")).select(
+    return PO.normalize_posts(_landed(spark, data_dir)).select(
         "platform", "post_id", "author", "title", "text", "score", "created_utc", "num_comments", "feed")
 
 
@@ -296,7 +301,7 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ingest run of the marketing feed's newest posts into a fresh post store."""
     from feedlens.plans.jobs import ingest_job as job, ingest_rows
     store = scratch_path(spark, "post-store")
-    landed, stops = read_table(spark, data_dir, "submissions"), _stops(spark, data_dir, "cleaning")
+    landed, stops = _landed(spark, data_dir), _stops(spark, data_dir, "cleaning")
     if not job(landed, stops, store, feed=INGEST_FEED):
         return ingest_rows(landed, stops, INGEST_FEED).limit(0)
     return FS.read_store(spark, store).drop("date")
@@ -527,7 +532,7 @@ def sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deterministic feature block of every stored post (also written as CSV)."""
     from feedlens.plans.features import row_features
-    rows = row_features(_stored(spark, data_dir))
+    rows = materialize(row_features(_stored(spark, data_dir)), "row-features")
     FS.write_csv(rows, scratch_path(spark, "row-features"), single_file=False)
     return rows
 

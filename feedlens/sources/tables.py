@@ -28,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+def as_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with the columns of ``schema`` in their declared types, null where missing; unknown columns follow them."""
+    known = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+    return df.select(*known, *(F.col(c) for c in df.columns if c not in schema.names))
+
+
 def stop_list(stop_words: DataFrame, list_name: str) -> list[str]:
     """The words of one stop list (``cleaning``, ``vectorizing`` or ``cloud``), lower case."""
     rows = (stop_words.where(F.col("list_name") == list_name)
