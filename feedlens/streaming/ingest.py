@@ -83,10 +83,12 @@ def first_landed_frame(landed: DataFrame, stop_words: Sequence[str], feed: str |
     if listing is not None:
         rows = rows.where(F.col("listing") == listing)
     ship_package(landed.sparkSession)
-    rows = rows.withColumn("_landed_row", F.col("_metadata.row_index"))
+    # As text, a time that is not a number stays apart from a missing one in pandas.
+    rows = rows.withColumns({"_landed_row": F.col("_metadata.row_index"), "created_utc": F.col("created_utc").cast("string")})
     out_schema = T.StructType([f for f in rows.schema.fields if f.name not in ("_landed_file", "_landed_row")])
     firsts = rows.groupBy("id").applyInPandasWithState(
         _first_landed, out_schema, _SEEN, "append", GroupStateTimeout.NoTimeout)
+    firsts = firsts.withColumn("created_utc", F.col("created_utc").cast("double"))
     return _clean(normalize_posts(firsts, epoch_as_timestamp=False), stop_words)
 
 
