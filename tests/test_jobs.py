@@ -74,3 +74,14 @@ def test_dashboard_writes_every_table(spark, sf0001, tmp_path):
     dashboard_tables(posts, ["the", "a"], out_dir=str(tmp_path))
     rows = {d: spark.read.option("header", True).option("multiLine", True).csv(str(tmp_path / d)) for d in os.listdir(tmp_path)}
     assert len(rows) >= 5 and all(t.count() for t in rows.values()), {d: t.count() for d, t in rows.items()}
+
+
+def test_topic_report_scores_the_coherence_of_its_keywords(spark, tmp_path):
+    from feedlens.plans.topic_report import topic_report
+    pools = (["alpha", "beta", "gamma"], ["red", "green", "blue"])
+    posts = spark.createDataFrame([(f"p{i}", " ".join(pools[i % 2])) for i in range(20)], "post_id string, text string")
+    report = topic_report(posts, [], out_dir=str(tmp_path), k=2, n_keywords=3, n_examples=2)
+    scores = [r.coherence for r in report.coherence.collect()]
+    assert len(scores) == 2 and report.mean_coherence == pytest.approx(np.mean(scores))
+    assert [r.topic_id for r in report.summary.orderBy("topic_id").collect()] == [0, 1]
+    assert spark.read.option("header", True).csv(f"{tmp_path}/features_with_topics").count() == 20
