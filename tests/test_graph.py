@@ -78,6 +78,13 @@ def test_louvain_two_triangles(spark):
     assert G.modularity(und, mem) == pytest.approx(0.357143, abs=1e-6)
 
 
+def test_many_nodes_leave_a_hub_in_few_rounds(spark):
+    """Pairs that hang on one hub must part from it; one pair a round would take fifty rounds."""
+    edges = [("hub", f"n{i:04}") for i in range(400)] + [(f"n{i:04}", f"n{i + 1:04}") for i in range(0, 400, 2)]
+    und = spark.createDataFrame(edges, "u string, v string")
+    assert G.modularity(und, G.louvain(und, max_rounds=35)) > 0.248
+
+
 def _modularity(edges, labels):
     m = len(edges)
     deg, inner = {}, {}
