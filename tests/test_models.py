@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -229,3 +230,11 @@ def test_new_posts_are_scored_with_saved_models_alone(spark, tmp_path):
     assert all(abs(sum(r[1:7]) - 1) < 1e-6 for r in got.values())
     before = {r.post_id: r.lsa for r in lsa_block(posts.select("post_id", TX.tokenize_ngrams("text").alias("terms")))[0].collect()}
     assert all(np.allclose(before[p], got[p].lsa, atol=1e-6) for p, _ in texts[:6])
+
+
+def test_sparse_rows_are_multiplied_in_slices_of_bounded_size():
+    lengths = [0, 3, 5000, 2 * S.ENTRIES_AT_ONCE, 0] + [40] * 10_000
+    batch = pd.DataFrame({"post_id": range(len(lengths)), "idx": [np.zeros(n, np.int32) for n in lengths]})
+    parts = list(S._slices(iter([batch, batch[:0]])))
+    assert pd.concat(parts).equals(batch)
+    assert all(len(p) == 1 or p["idx"].map(len).sum() <= 3 * S.ENTRIES_AT_ONCE for p in parts) and len(parts) > 10
