@@ -63,6 +63,11 @@ def test_split_hubs_give_the_same_ranks(spark):
     assert got == pytest.approx(_brute_pagerank(edges), abs=1e-9)
 
 
+def test_ranks_are_not_broadcast(spark, capsys):
+    G.pagerank(spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_ranks_that_do_not_settle_raise_an_error(spark):
     g = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
     with pytest.raises(RuntimeError):
