@@ -63,8 +63,9 @@ def _first_landed(key, batches, state):
     frames = [b for b in batches if len(b)]
     if state.exists or not frames:
         return
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf = pdf.sort_values(["fetched_at", "_landed_file", "_landed_row"], kind="mergesort")
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(pdf) > 1:
+        pdf = pdf.sort_values(["fetched_at", "_landed_file", "_landed_row"], kind="mergesort")
     state.update((True,))
     yield pdf.head(1).drop(columns=["_landed_file", "_landed_row"])
 
