@@ -24,7 +24,7 @@ CHANGES = "feed string, hour timestamp, hashtag string, change int"
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """What the polls of one post with one hashtag change; the state is the earliest time so far, in microseconds."""
-    earliest = min(int(b["at"].min()) for b in batches)
+    earliest = min(int(b["at"].to_numpy().min()) for b in batches)
     known = state.get[0] if state.exists else None
     if known is not None and known <= earliest:
         return
@@ -33,8 +33,7 @@ def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
     if len({hour for hour, _ in hours}) < len(hours):
         return
     feed, _, hashtag = key
-    yield pd.DataFrame({"feed": feed, "hour": pd.to_datetime([h * HOUR for h, _ in hours], unit="us"), "hashtag": hashtag,
-                        "change": [c for _, c in hours]})
+    yield pd.DataFrame({"feed": feed, "hour": [h for h, _ in hours], "hashtag": hashtag, "change": [c for _, c in hours]})
 
 
 def hashtag_changes(landed: DataFrame) -> DataFrame:
@@ -45,7 +44,9 @@ def hashtag_changes(landed: DataFrame) -> DataFrame:
     ship_package(landed.sparkSession)
     used = landed.select("feed", "id", F.explode(F.array_distinct(extract_hashtags("selftext"))).alias("hashtag"),
                          F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("at")).where("at IS NOT NULL")
-    return used.groupBy("feed", "id", "hashtag").applyInPandasWithState(_changes, CHANGES, "at long", "append", GroupStateTimeout.NoTimeout)
+    changes = used.groupBy("feed", "id", "hashtag").applyInPandasWithState(
+        _changes, "feed string, hour long, hashtag string, change int", "at long", "append", GroupStateTimeout.NoTimeout)
+    return changes.withColumn("hour", F.timestamp_seconds(F.col("hour") * 3600))
 
 
 def count_hashtags(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
