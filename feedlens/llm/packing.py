@@ -30,16 +30,17 @@ class WordTokenizer:
 
     For tokenizers that ignore case, drop white space and never join over it, a text's ids are those of its runs in
     order; most runs repeat, so few need the tokenizer itself. So that more of them are equal, A-Z are lower-cased, but
-    not in texts that may hold the name of a special token. The memory is emptied at ``keep`` runs.
+    not in texts that may hold the name of a special token. At ``keep`` runs a new memory is begun, which takes from the
+    one before what is still in use; so frequent runs stay known, and never more than twice ``keep`` are held.
     """
 
-    def __init__(self, path: str, keep: int = 1_200_000):
+    def __init__(self, path: str, keep: int = 200_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = False
-        self.keep, self.known = keep, {}
+        self.keep, self.known, self.older = keep, {}, {}
 
     def runs(self, text: str) -> list[str]:
         if "<|" not in text:
@@ -48,10 +49,12 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         runs = [self.runs(t.replace("\n", " ")) for t in texts]
-        new = list(set().union(*runs).difference(self.known))
-        if len(self.known) + len(new) > self.keep:
-            self.known = {}
-            new = list(set().union(*runs))
+        wanted = set().union(*runs)
+        if len(self.known) + len(wanted.difference(self.known)) > self.keep:
+            self.older, self.known = self.known, {}
+        missing = wanted.difference(self.known)
+        self.known |= {run: self.older[run] for run in missing if run in self.older}
+        new = list(missing.difference(self.known))
         for i in range(0, len(new), 10_000):
             part = new[i:i + 10_000]
             for run, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):

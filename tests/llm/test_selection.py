@@ -41,6 +41,15 @@ def test_packing_patterns_hold_every_length():
     assert held == counts
 
 
+def test_the_tokenizer_remembers_a_bounded_number_of_runs():
+    """Frequent runs stay known while rare ones are forgotten, and ids don't change."""
+    small, large = WordTokenizer(TOKENIZER, keep=50), WordTokenizer(TOKENIZER)
+    for i in range(100):
+        text = " ".join(["often", *(f"word{j}" for j in range(10 * i, 10 * i + 10))])
+        assert small.encode([text]) == large.encode([text])
+        assert "often" in small.known and len(small.known) + len(small.older) <= 100
+
+
 def test_pieces_tile_documents_and_sequences(spark, documents):
     texts = {1: "Hello, world! It's   42\n\tdegrees", 2: None, 3: "", 4: "word " * 150, 5: "Été <|endoftext|> ñ"}
     tokenizer = WordTokenizer(TOKENIZER)
