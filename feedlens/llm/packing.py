@@ -8,11 +8,14 @@ equal packs are counted as one pattern. Pieces then find their pattern by their
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,43 +26,71 @@ from feedlens.session import ship_package
 RANK_PARTS = 256
 SLOTS = pa.schema([(c, pa.int64()) for c in ("length", "first_rank", "last_rank", "first_sequence", "offset")])
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+#: A letter, and a sign that no token shares with it.
+WORD_END = "([a-z\u00df-\u00f6\u00f8-\u00ff])([!-&(-/:-@])"
+#: Runs that stay as they are when text is normalised: visible characters up to U+00FF without capitals.
+PLAIN = re.compile("[!-@\\[-~\u00a1-\u00bf\u00d7\u00df-\u00ff]+").fullmatch
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian 32-bit numbers, remembering the ids of each run between blanks.
 
-    For tokenizers that ignore case, drop white space and never join over it, a text's ids are those of its runs in
-    order; most runs repeat, so few need the tokenizer itself. So that more of them are equal, A-Z are lower-cased, but
-    not in texts that may hold the name of a special token. At ``keep`` runs a new memory is begun, which takes from the
+    For tokenizers that ignore case, drop white space, and never join over it or join letters to signs other than an
+    apostrophe, a text's ids are those of its runs in order; most runs repeat, so few need the tokenizer itself. So that
+    more of them are equal, A-Z are lower-cased and a blank parts words from the sign behind them, but not in texts that
+    may hold the name of a special token. At ``keep`` runs a new memory is begun, which takes from the
     one before what is still in use; so frequent runs stay known, and never more than twice ``keep`` are held.
     """
 
-    def __init__(self, path: str, keep: int = 200_000):
+    def __init__(self, path: str, keep: int = 100_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = False
         self.keep, self.known, self.older = keep, {}, {}
-
-    def runs(self, text: str) -> list[str]:
-        if "<|" not in text:
-            text = text.encode().lower().decode()
-        return text.split(" ")
+        # In a byte-level vocabulary each character of a token stands for one byte of text.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self.token_bytes[i] = len(token.removesuffix("</w>"))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        runs = [self.runs(t.replace("\n", " ")) for t in texts]
-        wanted = set().union(*runs)
-        if len(self.known) + len(wanted.difference(self.known)) > self.keep:
-            self.older, self.known = self.known, {}
-        missing = wanted.difference(self.known)
-        self.known |= {run: self.older[run] for run in missing if run in self.older}
-        new = list(missing.difference(self.known))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for run, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[run] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        return [b"".join(map(self.known.__getitem__, r)) for r in runs]
+        whole = pa.array([text.replace("\n", " ") for text in texts], pa.large_string())
+        parted = pc.replace_substring_regex(pc.ascii_lower(whole), WORD_END, r"\1 \2")
+        runs = pc.split_pattern(pc.if_else(pc.match_substring(whole, "<|"), whole, parted), " ")
+        every = runs.flatten().dictionary_encode()
+        distinct, places, ends = every.dictionary.to_pylist(), every.indices.to_numpy(), runs.offsets.to_pylist()
+        missing = [run for run in distinct if run not in self.known]
+        if len(self.known) + len(missing) > self.keep:
+            self.older, self.known, missing = self.known, {}, distinct
+        self.known.update((run, self.older[run]) for run in missing if run in self.older)
+        new = [run for run in missing if run not in self.older]
+        plain = [run for run in new if PLAIN(run)]
+        for i in range(0, len(plain), 1000):
+            self.known.update(self.encode_plain(plain[i:i + 1000]))
+        new = [run for run in new if run not in self.known]
+        for run, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[run] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        ids = [self.known[run] for run in distinct]
+        return [b"".join(map(ids.__getitem__, places[a:b].tolist())) for a, b in zip(ends, ends[1:])]
+
+    def encode_plain(self, runs: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Runs with their ids, encoded as one text, which takes half the time; none if that doesn't work out.
+
+        The tokenizer doesn't alter plain runs, so the bytes that tokens stand for tell where each run's ids end.
+        """
+        text = " ".join(runs)
+        if "<|" in text:
+            return iter(())
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        sizes = pc.binary_length(pa.array(runs)).to_numpy()
+        tokens_to, runs_to = np.cumsum(self.token_bytes[ids]), np.cumsum(sizes)
+        ends = np.searchsorted(tokens_to, runs_to) + 1
+        if ends[-1] != len(ids) or (tokens_to[ends - 1] != runs_to).any():
+            return iter(())
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        return zip(runs, [data[a:b] for a, b in zip([0, *ends], ends)])
 
 
 @lru_cache(maxsize=1)
@@ -82,8 +113,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 2048):
+                part = batch.slice(at, 2048)
                 rows = []
                 for doc_id, ids in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
                     ids += end

@@ -50,6 +50,15 @@ def test_the_tokenizer_remembers_a_bounded_number_of_runs():
         assert "often" in small.known and len(small.known) + len(small.older) <= 100
 
 
+def test_a_word_is_encoded_once_whatever_sign_follows_it():
+    """Ids stay those of the whole text, also with apostrophes, odd blanks, capitals and names of special tokens."""
+    tokenizer = WordTokenizer(TOKENIZER)
+    texts = ["Word, word. word! WORD; word's word,' (word) word-word", "grün, Grün. é\u0301, 字, \u00a0a,\u0085b. 1,2 x2.", "a,<|endoftext|>,b <|x|>, C.", "", " , "]
+    want = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert tokenizer.encode(texts) == [np.array(ids, "<u4").tobytes() for ids in want]
+    assert "word" in tokenizer.known and not {"word,", "word.", "word!", "word;"} & set(tokenizer.known)
+
+
 def test_pieces_tile_documents_and_sequences(spark, documents):
     texts = {1: "Hello, world! It's   42\n\tdegrees", 2: None, 3: "", 4: "word " * 150, 5: "Été <|endoftext|> ñ"}
     tokenizer = WordTokenizer(TOKENIZER)
