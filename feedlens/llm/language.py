@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from feedlens.llm.common import releasing
 from feedlens.llm.words import Words, mixed, word_chunks
 from feedlens.session import ship_package
 
@@ -201,4 +202,4 @@ def identify(docs: DataFrame, model: LanguageModel | None, keep: list[str] | Non
                                              names=schema.names)
 
     text = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("_text")
-    return docs.select(*keep, text).mapInArrow(label, schema)
+    return docs.select(*keep, text).mapInArrow(releasing(label), schema)

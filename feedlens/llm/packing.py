@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from feedlens.llm.common import stored
+from feedlens.llm.common import releasing, stored
 from feedlens.session import ship_package
 
 RANK_PARTS = 256
@@ -123,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
                              for s in range(0, n, max_length)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(cut, PIECES)
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(releasing(cut), PIECES)
 
 
 def pack_histogram(counts: dict[int, int], max_length: int) -> list[tuple[int, list[int]]]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.common import stored
+from feedlens.llm.common import releasing, stored
 from feedlens.llm.words import SequenceHashes, Words, mixed, word_chunks
 from feedlens.session import ship_package
 
@@ -85,7 +85,7 @@ def spans(docs: DataFrame, span_sentences: int, min_words: int) -> DataFrame:
                      pa.array((first - begin).astype(np.int32)), pa.array((last - begin).astype(np.int32))], schema=schema)
 
     return docs.select("doc_id", F.hash("text").alias("version"), "text").mapInArrow(
-        find, "span long, doc_id long, version int, sentence int, until int")
+        releasing(find), "span long, doc_id long, version int, sentence int, until int")
 
 
 def drop_repeated_spans(docs: DataFrame, span_sentences: int = 2, min_words: int = 12) -> DataFrame:
@@ -127,4 +127,4 @@ def drop_repeated_spans(docs: DataFrame, span_sentences: int = 2, min_words: int
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=out.names)
 
-    return marked.select(*docs.columns, "_runs").mapInArrow(clean, out)
+    return marked.select(*docs.columns, "_runs").mapInArrow(releasing(clean), out)

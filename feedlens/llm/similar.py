@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.common import stored, whole_groups
+from feedlens.llm.common import releasing, stored, whole_groups
 from feedlens.llm.components import components
 from feedlens.llm.words import SequenceHashes, Words, mixed, word_chunks
 from feedlens.session import ship_package
@@ -60,7 +60,7 @@ def common_cells(docs: DataFrame, size: int) -> np.ndarray:
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], names=["cell", "n"])
 
-    cells = stored(docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")), "cells")
+    cells = stored(docs.select("text").mapInArrow(releasing(count), "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")), "cells")
     mean = (cells.agg(F.sum("n")).first()[0] or 0) / (1 << CELL_BITS)
     common = np.zeros(1 << CELL_BITS, dtype=bool)
     common[[r.cell for r in cells.where(F.col("n") > 4 * max(mean, 1.0)).collect()]] = True
@@ -107,7 +107,7 @@ def profiles(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> Da
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
                                                  names=[c.split()[0] for c in PROFILE.split(", ")])
 
-    return docs.select("doc_id", "text").mapInArrow(describe, PROFILE)
+    return docs.select("doc_id", "text").mapInArrow(releasing(describe), PROFILE)
 
 
 def folded(sketch: np.ndarray, size: int) -> np.ndarray:
@@ -160,7 +160,7 @@ def shared_shingles(listed: DataFrame, percent: int, common: np.ndarray) -> Data
             yield from table.append_column("sampled", pa.array(sampled)).to_batches()
 
     return (listed.repartition("shingle").sortWithinPartitions("shingle")
-            .mapInArrow(repeated, "shingle long, set_id long, sampled boolean"))
+            .mapInArrow(releasing(repeated), "shingle long, set_id long, sampled boolean"))
 
 
 def candidate_links(described: DataFrame, percent: int) -> DataFrame:
@@ -193,7 +193,7 @@ def candidate_links(described: DataFrame, percent: int) -> DataFrame:
             found = found[:, found[0] != found[1]]
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], schema=EDGES)
 
-    return described.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(match, "a long, b long")
+    return described.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(releasing(match), "a long, b long")
 
 
 def in_blocks(members: DataFrame, most_sets: int, most_shingles: int) -> DataFrame:
@@ -223,7 +223,7 @@ def links_in_blocks(rows: DataFrame, roots: Callable[[pa.Table], np.ndarray]) ->
 
     # Little data but much work: AQE would put it into few tasks if the number were left to it.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
+    return rows.repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(releasing(compare), "a long, b long")
 
 
 def sketch_links(members: DataFrame, percent: int) -> DataFrame:
