@@ -34,6 +34,15 @@ def test_tfidf_rows_have_unit_norm(spark, sf001):
     assert rows and all(abs(r.n - 1.0) < 1e-9 for r in rows)
 
 
+def test_a_larger_corpus_is_counted_and_weighed_in_more_tasks(spark, monkeypatch):
+    corpus = spark.range(400).select(F.col("id").cast("string").alias("post_id"), F.array(F.lit("aa"), F.lit("bb")).alias("terms"))
+    vocab = TM.tfidf_vocabulary(corpus, "terms", 5000)
+    monkeypatch.setattr(TM, "TERMS_PER_TASK", 10)
+    for rows in (TM.tfidf(corpus, vocab, 400, "terms"), TM.bag_of_words(corpus, vocab, "terms")):
+        tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
+        assert len(tasks) > 40 and sum(t["count"] for t in tasks) == 800
+
+
 def test_empty_topic_vocabulary_gives_zero_mixtures(spark):
     corpus = spark.createDataFrame([(f"p{i}", ["aa", "bb"]) for i in range(4)], "post_id string, tokens array<string>")
     block, model = topic_block(corpus, "tokens")
